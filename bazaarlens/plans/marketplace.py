@@ -83,17 +83,6 @@ def freight_ratio_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.freight_ratio_audit(wide_table(spark, tables_dir))
 
 
-def wide_fact_head(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    order = [ordering.sort_column(*o) for o in WIDE_ORDER]
-    top = ordering.head(wide_table(spark, tables_dir), order, n)
-    return top.select("position", *WIDE_COLUMNS)
-
-
-def wide_fact_tail(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    last = ordering.tail(wide_table(spark, tables_dir), WIDE_ORDER, n)
-    return last.select("position", *WIDE_COLUMNS)
-
-
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "fact", "ordering", "revenue",
     "scorecard", "WIDE_COLUMNS", "WIDE_INPUTS", "run_dir", "stage", "load_tables",
