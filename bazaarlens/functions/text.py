@@ -66,7 +66,7 @@ def stem(token: str | Column, suffixes: Sequence[str] = DEFAULT_SUFFIXES,
         candidates,
         lambda s: token.endswith(s) & (F.char_length(token) - F.char_length(s) >= min_stem),
     )
-    best = F.element_at(fitting, 1)
+    best = F.try_element_at(fitting, F.lit(1))
     return F.when(best.isNull(), token).otherwise(
         F.substring(token, F.lit(1), F.char_length(token) - F.char_length(best))
     )
