@@ -49,6 +49,19 @@ def _conform(df: DataFrame) -> DataFrame:
     ])
 
 
+def order_rows(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
+               products: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The wide rows of the given orders: each order with its buyer, lines (with
+    product and seller), payments and reviews, in wide-table column order."""
+    lines = (items.join(products, "product_id", "left")
+                  .join(sellers, "seller_id", "left"))
+    core = (orders.join(customers, "customer_id", "left")
+                  .join(lines, "order_id", "left")
+                  .join(payments, "order_id", "left")
+                  .join(reviews, "order_id", "left"))
+    return _conform(core)
+
+
 def wide_order_fact(orders: DataFrame, items: DataFrame, payments: DataFrame,
                     reviews: DataFrame, products: DataFrame, customers: DataFrame,
                     sellers: DataFrame) -> DataFrame:
@@ -56,12 +69,7 @@ def wide_order_fact(orders: DataFrame, items: DataFrame, payments: DataFrame,
 
     Matches multiply, repeated input rows multiply too, and no value is cleaned.
     """
-    lines = (items.join(products, "product_id", "left")
-                  .join(sellers, "seller_id", "left"))
-    core = (orders.join(customers, "customer_id", "left")
-                  .join(lines, "order_id", "left")
-                  .join(payments, "order_id", "left")
-                  .join(reviews, "order_id", "left"))
+    core = order_rows(orders, items, payments, reviews, products, customers, sellers)
 
     order_keys = orders.select("order_id")
     absent = (payments.join(order_keys, "order_id", "left_anti")
@@ -74,8 +82,8 @@ def wide_order_fact(orders: DataFrame, items: DataFrame, payments: DataFrame,
     idle_sellers = sellers.join(sold.select("seller_id"), "seller_id", "left_anti")
     idle_customers = customers.join(orders.select("customer_id"), "customer_id", "left_anti")
 
-    parts = [core, absent, unsold_products, idle_customers, idle_sellers]
-    return reduce(DataFrame.unionAll, [_conform(p) for p in parts])
+    parts = [absent, unsold_products, idle_customers, idle_sellers]
+    return reduce(DataFrame.unionAll, [core, *[_conform(p) for p in parts]])
 
 
 def wide_from_tables(tables: dict[str, DataFrame]) -> DataFrame:
