@@ -26,6 +26,7 @@ def spark():
                .appName("bazaarlens-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bazaarlens-test-"))
                .getOrCreate())
