@@ -1,7 +1,7 @@
 """Scalar and aggregate column expressions.
 
 All are built-in Spark expressions, so they stay inside whole-stage code
-generation. The null rules follow the analysis scripts:
+generation. The null rules of the scorecards:
 
 * ``strict(f, x)``: the aggregate is null as soon as one input is null.
 * ``sum0(x)``: nulls are skipped and an empty or all-null sum is 0.

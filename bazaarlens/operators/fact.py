@@ -1,7 +1,7 @@
 """The wide order table and its enrichment.
 
-The analysis scripts build the wide table as one left join and five full
-outer joins, in this order::
+The wide table is defined as one left join and five full outer joins, in
+this order::
 
     shop_orders LEFT order_items  (order_id)
       FULL order_payments         (order_id)

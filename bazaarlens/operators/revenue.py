@@ -1,7 +1,7 @@
 """Trailing-year revenue, company-size bands and the freight audit.
 
 Revenue is summed over wide rows, so a line joined to two payments counts
-twice, as in the analysis scripts. The trailing year keeps purchases strictly
+twice: revenue is measured on the wide table. The trailing year keeps purchases strictly
 after ``as_of`` minus one calendar year, time of day kept, with no upper bound.
 """
 
@@ -16,7 +16,7 @@ from bazaarlens.functions.columns import (log_revenue, minus_years, percent_labe
                                           revenue_band_label, revenue_band_no, strict)
 from bazaarlens.operators.ordering import positions
 
-# The reference date of the analysis scripts.
+# The default "as of" moment of the trailing year; callers may pass their own.
 AS_OF = dt.datetime(2018, 8, 29, 15, 0, 37)
 
 

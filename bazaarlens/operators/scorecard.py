@@ -1,8 +1,8 @@
 """Seller scorecards.
 
-The analysis scripts compute each metric as its own grouped table and join a
-dozen of them on ``seller_id``. Spark cannot fuse such joined aggregates, so
-each would be a full scan and shuffle of the wide table. Here the enriched
+Written naively, each metric is its own grouped table and a dozen of them are
+joined on ``seller_id``. Spark cannot fuse such joined aggregates, so each
+would be a full scan and shuffle of the wide table. Here the enriched
 wide rows are reduced once, map-side combined, to a *grain* of
 ``(seller, order, product, payment type, category)`` holding additive partial
 sums, null counts and the first-seen ordering key. Every metric is then a
@@ -217,5 +217,5 @@ def seller_scorecard(enriched: DataFrame, key: str = "seller_id") -> DataFrame:
 
 
 def seller_scorecard_basic(enriched: DataFrame, key: str = "seller_id") -> DataFrame:
-    """The 8-metric scorecard of the shorter analysis script."""
+    """The short scorecard: 8 metrics per seller."""
     return basic_scorecard_from_grain(seller_grain(enriched, key), key)

@@ -1,4 +1,4 @@
--- The wide table as the analysis scripts join it: one left join, then five
+-- The wide table joined literally: one left join, then five
 -- full outer joins, each key column coalesced from both sides.
 WITH x1 AS (
   SELECT o.*, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price,
