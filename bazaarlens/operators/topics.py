@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.storagelevel import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,12 +58,29 @@ def perplexity(fit: TopicFit) -> float:
 
 
 def topic_sweep(vectors: DataFrame, vocabulary: list[str], ks: Sequence[int] = SWEEP_KS,
-                seed: int = 123, alpha: float = 0.1) -> DataFrame:
-    """One row per k: documents, vocabulary size and perplexity. No k is chosen."""
+                seed: int = 123, alpha: float = 0.1, parallelism: int | None = None) -> DataFrame:
+    """One row per k: documents, vocabulary size and perplexity. No k is chosen.
+
+    The fits are independent, so up to ``parallelism`` of them (default: all)
+    run as concurrent Spark jobs over one persisted copy of the vectors. An
+    online LDA iteration is a small job over a mini-batch; running the fits
+    side by side keeps the executors busy instead of waiting on one fit's
+    iterations in turn. Each fit has its own seed, so the result does not
+    depend on the order in which the jobs run.
+    """
     spark = vectors.sparkSession
-    n_docs = vectors.count()
-    rows = [(int(k), n_docs, len(vocabulary),
-             perplexity(fit_topics(vectors, vocabulary, k, seed, alpha))) for k in ks]
+    cached = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_docs = cached.count()
+
+        def one(k: int) -> tuple[int, int, int, float]:
+            return int(k), n_docs, len(vocabulary), perplexity(
+                fit_topics(cached, vocabulary, k, seed, alpha))
+
+        with ThreadPoolExecutor(max_workers=parallelism or max(1, len(ks))) as pool:
+            rows = list(pool.map(one, ks))
+    finally:
+        cached.unpersist()
     return spark.createDataFrame(rows, "k int, n_docs bigint, vocab_size bigint, "
                                        "perplexity double")
 
