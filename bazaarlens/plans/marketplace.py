@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import fact, ordering, revenue, scorecard
+from bazaarlens.operators import fact, ordering, revenue, scorecard, trends
 from bazaarlens.schemas import WIDE_COLUMNS, WIDE_INPUTS
 from bazaarlens.session import run_dir, stage
 from bazaarlens.sources.tables import load_tables, read_table
@@ -83,7 +83,22 @@ def freight_ratio_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.freight_ratio_audit(wide_table(spark, tables_dir))
 
 
+def seller_delivery_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, late share and mean delivery hours per seller-state to buyer-state route."""
+    t = load_tables(spark, tables_dir, ("shop_orders", "order_items", "sellers", "customers"),
+                    register=False)
+    return trends.route_delays(t["shop_orders"], t["order_items"], t["sellers"], t["customers"])
+
+
+def category_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly item revenue, freight, lines and orders per product category."""
+    t = load_tables(spark, tables_dir,
+                    ("shop_orders", "order_items", "products", "category_names"), register=False)
+    return trends.category_revenue_trend(t["shop_orders"], t["order_items"], t["products"],
+                                         t["category_names"])
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "fact", "ordering", "revenue",
-    "scorecard", "WIDE_COLUMNS", "WIDE_INPUTS", "run_dir", "stage", "load_tables",
+    "scorecard", "trends", "WIDE_COLUMNS", "WIDE_INPUTS", "run_dir", "stage", "load_tables",
     "read_table"}]
