@@ -1,4 +1,4 @@
-"""Delivery by route and revenue by category over time.
+"""Delivery by route, revenue by category over time, freight by distance, repeat buyers.
 
 Both read the raw tables rather than the wide table, whose payment and review
 rows would repeat each order line. Each is two aggregations: rows are first
@@ -98,3 +98,101 @@ def category_revenue_trend(orders: DataFrame, items: DataFrame, products: DataFr
         ratio(F.col("item_revenue"), F.col("_priced")).alias("avg_item_price"),
         ratio(F.col("item_revenue"), month_total)
         .alias("revenue_share"))
+
+
+# Upper edges, in kilometres, of the distance bands of freight_by_distance; the
+# last band is open.
+DISTANCE_EDGES_KM = (100.0, 500.0, 1000.0, 2000.0)
+EARTH_RADIUS_KM = 6371.0
+
+
+def zip_centroids(geolocation: DataFrame) -> DataFrame:
+    """Mean latitude and longitude per zip-code prefix, over rows with both coordinates."""
+    known = geolocation.filter(F.col("geolocation_zip_code_prefix").isNotNull()
+                               & F.col("geolocation_lat").isNotNull()
+                               & F.col("geolocation_lng").isNotNull())
+    return known.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
+        F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"))
+
+
+def haversine_km(lat1, lng1, lat2, lng2):
+    """Great-circle distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    # Rounding can push a just above 1; least() would also turn a null into 1.
+    capped = F.when(a > F.lit(1.0), F.lit(1.0)).otherwise(a)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(capped))
+
+
+def distance_band(km, edges=DISTANCE_EDGES_KM):
+    """Band number from 1 for a distance; null for a null distance."""
+    band = F.lit(len(edges) + 1)
+    for i, edge in reversed(list(enumerate(edges, start=1))):
+        band = F.when(km < F.lit(edge), F.lit(i)).otherwise(band)
+    return F.when(km.isNotNull(), band)
+
+
+def freight_by_distance(orders: DataFrame, items: DataFrame, sellers: DataFrame,
+                        customers: DataFrame, geolocation: DataFrame,
+                        edges=DISTANCE_EDGES_KM) -> DataFrame:
+    """Freight and price of order lines per band of seller-to-buyer distance.
+
+    The distance of a line runs between the centroids of its seller's and its
+    buyer's zip-code prefixes. A seller's or buyer's prefix, and an order's
+    buyer, is the smallest one given for it, so repeated keys add no lines.
+    Lines whose order, seller, buyer or prefix centroid is unknown fall in the
+    null band. The centroid table has one row per prefix; the joins to it are
+    left to Spark, which broadcasts it when its measured size is small.
+    """
+    centroids = zip_centroids(geolocation)
+    seller_at = (_one_per_key(sellers, "seller_id", "seller_zip_code_prefix")
+                 .join(centroids.withColumnRenamed("zip", "seller_zip_code_prefix"),
+                       "seller_zip_code_prefix")
+                 .select("seller_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")))
+    buyer_at = (_one_per_key(customers, "customer_id", "customer_zip_code_prefix")
+                .join(centroids.withColumnRenamed("zip", "customer_zip_code_prefix"),
+                      "customer_zip_code_prefix")
+                .select("customer_id", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")))
+    lines = (items.select("order_id", "seller_id", "price", "freight_value")
+             .join(_one_per_key(orders, "order_id", "customer_id"), "order_id", "left")
+             .join(seller_at, "seller_id", "left")
+             .join(buyer_at, "customer_id", "left")
+             .withColumn("km", haversine_km("s_lat", "s_lng", "c_lat", "c_lng")))
+    bands = lines.groupBy(distance_band(F.col("km"), edges).alias("band")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.avg("km").alias("mean_distance_km"),
+        F.sum("price").alias("price_total"),
+        F.sum("freight_value").alias("freight_total"),
+        F.avg(F.col("freight_value").cast("double")).alias("mean_freight"))
+    lower = F.element_at(F.array(*[F.lit(x) for x in (0.0, *edges)]), F.col("band"))
+    upper = F.when(F.col("band") <= F.lit(len(edges)),
+                   F.element_at(F.array(*[F.lit(x) for x in edges]), F.col("band")))
+    return bands.select(
+        F.col("band").cast("int").alias("band"),
+        F.when(F.col("band").isNotNull(), lower).alias("from_km"), upper.alias("to_km"),
+        "line_count", "mean_distance_km", "price_total", "freight_total", "mean_freight",
+        ratio(F.col("freight_total"), F.col("price_total")).alias("freight_to_price"))
+
+
+def repeat_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buyers and repeat buyers per buyer state.
+
+    A buyer is a ``customer_unique_id``; each order counts for the buyer and
+    state of its ``customer_id`` (every customer row of that id, so a buyer
+    recorded in two states counts in both). A repeat buyer has two or more
+    distinct orders in the state. Orders of unknown customers are left out.
+    """
+    per_buyer = (orders.select("order_id", "customer_id").filter(F.col("order_id").isNotNull())
+                 .join(customers.select("customer_id", "customer_unique_id", "customer_state")
+                       .filter(F.col("customer_unique_id").isNotNull()), "customer_id")
+                 .groupBy("customer_state", "customer_unique_id")
+                 .agg(F.count_distinct("order_id").alias("orders")))
+    states = per_buyer.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("buyer_count"),
+        F.count(F.when(F.col("orders") >= 2, True)).alias("repeat_buyer_count"),
+        F.sum("orders").alias("order_count"))
+    return states.select(
+        "customer_state", "buyer_count", "repeat_buyer_count", "order_count",
+        ratio(F.col("repeat_buyer_count"), F.col("buyer_count")).alias("repeat_rate"),
+        ratio(F.col("order_count"), F.col("buyer_count")).alias("orders_per_buyer"))

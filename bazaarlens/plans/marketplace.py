@@ -98,6 +98,20 @@ def category_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          t["category_names"])
 
 
+def freight_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight and price of order lines per band of seller-to-buyer distance."""
+    t = load_tables(spark, tables_dir, ("shop_orders", "order_items", "sellers", "customers",
+                                        "geolocation"), register=False)
+    return trends.freight_by_distance(t["shop_orders"], t["order_items"], t["sellers"],
+                                      t["customers"], t["geolocation"])
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers, repeat buyers and orders per buyer per buyer state."""
+    t = load_tables(spark, tables_dir, ("shop_orders", "customers"), register=False)
+    return trends.repeat_buyers(t["shop_orders"], t["customers"])
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "fact", "ordering", "revenue",
     "scorecard", "trends", "WIDE_COLUMNS", "WIDE_INPUTS", "run_dir", "stage", "load_tables",

@@ -152,3 +152,20 @@ def test_approximate_sections_within_bounds(wide, frame):
             if not pd.api.types.is_datetime64_any_dtype(frame[r.column_name]) else None
         if true is not None and pd.api.types.is_object_dtype(frame[r.column_name]):
             assert abs(r["count"] - true) <= 0.01 * rows_n
+
+
+def test_correlations_with_constant_and_sparse_columns(spark):
+    # Made-up columns: z is constant, w is present in two rows only.
+    rows = [(1.0, 2.0, 5.0, None), (2.0, 4.0, 5.0, 1.0), (3.0, 6.5, 5.0, None),
+            (4.0, 9.0, 5.0, 3.0)]
+    df = spark.createDataFrame(rows, "x double, y double, z double, w double")
+    got = {(r.column_a, r.column_b): (r.pair_count, r.correlation)
+           for r in profile.profile_correlations(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["x", "y", "z", "w"])
+    for (a, b), (n, r) in got.items():
+        both = pdf[[a, b]].dropna()
+        assert n == len(both)
+        if "z" in (a, b):
+            assert r is None
+        else:
+            assert math.isclose(r, both[a].corr(both[b]), rel_tol=1e-9)
