@@ -72,3 +72,15 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionAll, parts)
+
+
+def sql_select(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run a Spark SQL query over DataFrames given by name.
+
+    Each frame is registered as a temporary view under its keyword, so the
+    query names it like a table; the plan stays lazy and Catalyst optimises it
+    together with the frames' own plans.
+    """
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

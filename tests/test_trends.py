@@ -108,3 +108,17 @@ def test_repeat_buyers_small(spark):
     got = {r.customer_state: (r.buyer_count, r.repeat_buyer_count, r.order_count)
            for r in trends.repeat_buyers(orders, customers).collect()}
     assert got == {"SP": (2, 1, 3), "RJ": (1, 0, 1), None: (1, 0, 1)}
+
+
+def test_sql_select_over_named_frames(spark):
+    from bazaarlens.sources.tables import sql_select
+    # Made-up orders and lines, with a line of an unknown order.
+    orders = frame(spark, "shop_orders", [{"order_id": "o1"}, {"order_id": "o2"}])
+    items = frame(spark, "order_items", [
+        {"order_id": "o1", "price": 3}, {"order_id": "o1", "price": 4},
+        {"order_id": "o9", "price": 5}])
+    got = sql_select(spark, "SELECT o.order_id, count(i.order_id) AS n, sum(i.price) AS total "
+                            "FROM o LEFT JOIN i ON i.order_id = o.order_id GROUP BY o.order_id",
+                     o=orders, i=items)
+    assert {(r.order_id, r.n, None if r.total is None else float(r.total))
+            for r in got.collect()} == {("o1", 2, 7.0), ("o2", 0, None)}
