@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarlens.operators import describe, profile, quality
 from bazaarlens.plans.marketplace import wide_table
@@ -169,3 +170,20 @@ def test_correlations_with_constant_and_sparse_columns(spark):
             assert r is None
         else:
             assert math.isclose(r, both[a].corr(both[b]), rel_tol=1e-9)
+
+
+def test_top_values_exact_across_slices(spark):
+    # Made-up column: 500 values counted 1..5 times plus tied leaders, so the
+    # top ranks come from several hash slices and ties break on the text.
+    values = [f"v{i:03d}" for i in range(500) for _ in range(1 + i % 5)]
+    values += ["tie_b"] * 9 + ["tie_a"] * 9 + [None] * 4
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    counts = pd.Series([v for v in values if v is not None]).value_counts()
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:7]
+    for slices in (1, 3, 64):
+        got = profile._top_n(
+            describe.value_counts_long(describe.long_text(df)).withColumnRenamed("n", "count"),
+            7, F.lit(len(values)), slices).collect()
+        got = sorted(got, key=lambda r: r.rank)
+        assert [(r.value, r["count"]) for r in got] == want
+        assert [r.rank for r in got] == list(range(1, 8))
