@@ -8,8 +8,10 @@ buyers and sellers are read whole with each batch. Applying batch ``b``:
    leaves the same files;
 2. optionally reduces those rows to the scorecard grain (additive partial
    sums per seller and order), writes ``grain/batch=b``, and recomputes the
-   scorecard of the sellers that occur in the batch only; the other sellers'
-   rows are copied from the previous scorecard version into ``scorecard/batch=b``;
+   scorecard of the sellers the batch touches only: the sellers of its orders
+   and of any earlier version of those orders. Only their grain is shuffled;
+   the other sellers' rows are copied from the previous scorecard version into
+   ``scorecard/batch=b``;
 3. appends ``b`` to the ledger of applied batches, last.
 
 A batch already in the ledger is skipped, so repeating it changes nothing, and
@@ -60,12 +62,14 @@ class OrderStore:
         (self.spark.createDataFrame([(batch_id,)], "batch string")
              .write.mode("append").parquet(self.ledger))
 
+    def _all(self, path: str) -> DataFrame:
+        """Rows below ``path`` of every batch, with their ``batch`` id as text."""
+        return self.spark.read.option("basePath", path).parquet(path).withColumn(
+            "batch", F.col("batch").cast("string"))
+
     def _latest(self, path: str) -> DataFrame:
         """Rows below ``path`` of each order's latest batch."""
-        rows = self.spark.read.option("basePath", path).parquet(path).withColumn(
-            "batch", F.col("batch").cast("string"))
-        latest = rows.groupBy("order_id").agg(F.max("batch").alias("batch"))
-        return rows.join(latest, ["order_id", "batch"], "left_semi").drop("batch")
+        return _latest_of(self._all(path))
 
     def wide(self) -> DataFrame:
         """The stored wide rows, in wide-table column order."""
@@ -89,13 +93,32 @@ def _same_seller(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(keys, left["seller_id"].eqNullSafe(keys["_s"]), how).drop("_s")
 
 
+def _latest_of(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The rows of each order's latest batch, without the ``batch`` column.
+
+    With ``among``, only the orders of ``among`` are resolved, but each one
+    against all of its versions in ``rows``; ``among`` is a subset of ``rows``.
+    """
+    versions = rows if among is None else rows.join(
+        among.select("order_id").distinct(), "order_id", "left_semi")
+    latest = versions.groupBy("order_id").agg(F.max("batch").alias("batch"))
+    return (rows if among is None else among).join(
+        latest, ["order_id", "batch"], "left_semi").drop("batch")
+
+
 def _update_scorecard(store: OrderStore, batch_id: str, rows: DataFrame,
                       previous: str | None) -> None:
     grain = scorecard.seller_grain(fact.enrich(rows))
     grain.write.mode("overwrite").parquet(f"{store.grain}/batch={batch_id}")
-    touched = store.spark.read.parquet(f"{store.grain}/batch={batch_id}").select("seller_id")
-    all_grain = store._latest(store.grain)
-    recomputed = scorecard.scorecard_from_grain(_same_seller(all_grain, touched, "left_semi"))
+    every = store._all(store.grain)
+    # A batch changes the sellers of its orders and the sellers of any earlier
+    # version of those orders, which the batch now replaces.
+    batch_orders = (store.spark.read.parquet(f"{store.grain}/batch={batch_id}")
+                         .select("order_id").distinct())
+    touched = every.join(batch_orders, "order_id", "left_semi").select("seller_id").distinct()
+    # Only the touched sellers' grain is shuffled to find each order's latest batch.
+    current = _latest_of(every, _same_seller(every, touched, "left_semi"))
+    recomputed = scorecard.scorecard_from_grain(current)
     if previous is not None:
         kept = _same_seller(store.spark.read.parquet(f"{store.scorecards}/batch={previous}"),
                             touched, "left_anti")
