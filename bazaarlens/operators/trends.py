@@ -1,4 +1,5 @@
-"""Delivery by route, revenue by category over time, freight by distance, repeat buyers.
+"""Delivery by route, revenue by category over time, freight by distance, repeat buyers,
+review scores by delivery delay.
 
 Both read the raw tables rather than the wide table, whose payment and review
 rows would repeat each order line. Each is two aggregations: rows are first
@@ -196,3 +197,56 @@ def repeat_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_state", "buyer_count", "repeat_buyer_count", "order_count",
         ratio(F.col("repeat_buyer_count"), F.col("buyer_count")).alias("repeat_rate"),
         ratio(F.col("order_count"), F.col("buyer_count")).alias("orders_per_buyer"))
+
+
+# Delivery-delay bands in whole calendar days of delivery after the estimated
+# date (negative: early), as (band_no, label, lowest delay, highest delay).
+DELAY_BANDS = (
+    (1, "early by 8 days or more", None, -8),
+    (2, "early by 1 to 7 days", -7, -1),
+    (3, "on the estimated day", 0, 0),
+    (4, "late by 1 to 7 days", 1, 7),
+    (5, "late by 8 to 30 days", 8, 30),
+    (6, "late by more than 30 days", 31, None),
+)
+UNDELIVERED_BAND = (0, "not delivered")
+
+
+def delay_band(delivered: str, estimated: str) -> tuple:
+    """``(band_no, delay_band)`` columns of an order's delivery delay in calendar days."""
+    days = F.datediff(F.to_date(delivered), F.to_date(estimated))
+    no = F.when(days.isNull(), F.lit(UNDELIVERED_BAND[0]))
+    label = F.when(days.isNull(), F.lit(UNDELIVERED_BAND[1]))
+    for band, name, low, high in DELAY_BANDS:
+        inside = F.lit(True)
+        if low is not None:
+            inside = inside & (days >= low)
+        if high is not None:
+            inside = inside & (days <= high)
+        no, label = no.when(inside, F.lit(band)), label.when(inside, F.lit(name))
+    return no.alias("band_no"), label.alias("delay_band")
+
+
+def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews, mean score and dissatisfied share per band of delivery delay.
+
+    Each review counts once per order it covers (repeated rows of the same
+    order and review are one review). Reviews of orders missing from the
+    orders table have no delay and are left out; orders never delivered form
+    their own band. A review is dissatisfied at a score of 2 or less.
+    """
+    per_review = (reviews.filter(F.col("order_id").isNotNull() & F.col("review_id").isNotNull())
+                  .groupBy("order_id", "review_id")
+                  .agg(F.min("review_score").alias("review_score")))
+    band_no, band = delay_band("order_delivered_customer_date", "order_estimated_delivery_date")
+    banded = (orders.select("order_id", band_no, band)
+                    .join(per_review, "order_id"))
+    per_band = banded.groupBy("band_no", "delay_band").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg("review_score").alias("mean_score"),
+        F.count(F.when(F.col("review_score") <= 2, True)).alias("dissatisfied_count"))
+    return per_band.select(
+        F.col("band_no").cast("int"), "delay_band", "order_count", "review_count",
+        "mean_score", ratio(F.col("dissatisfied_count"), F.col("review_count"))
+        .alias("dissatisfied_share"))

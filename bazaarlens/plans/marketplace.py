@@ -112,6 +112,12 @@ def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.repeat_buyers(t["shop_orders"], t["customers"])
 
 
+def review_score_by_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review count, mean score and dissatisfied share per band of delivery delay."""
+    t = load_tables(spark, tables_dir, ("shop_orders", "order_reviews"), register=False)
+    return trends.review_score_by_delay(t["shop_orders"], t["order_reviews"])
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "fact", "ordering", "revenue",
     "scorecard", "trends", "WIDE_COLUMNS", "WIDE_INPUTS", "run_dir", "stage", "load_tables",

@@ -122,3 +122,44 @@ def test_sql_select_over_named_frames(spark):
                      o=orders, i=items)
     assert {(r.order_id, r.n, None if r.total is None else float(r.total))
             for r in got.collect()} == {("o1", 2, 7.0), ("o2", 0, None)}
+
+
+def test_review_score_by_delay_small(spark):
+    import datetime as dt
+    day = dt.datetime(2018, 3, 10, 12, 0, 0)
+
+    def order(oid, late_days, hour=0):
+        delivered = None if late_days is None else day + dt.timedelta(days=late_days, hours=hour)
+        return {"order_id": oid, "order_estimated_delivery_date": day,
+                "order_delivered_customer_date": delivered}
+    # Made-up orders: one per band, a delivery late by hours on the same day,
+    # one crossing midnight, and one never delivered.
+    orders = frame(spark, "shop_orders", [
+        order("o1", -9), order("o2", -1), order("o3", 0, 5), order("o4", 0, 13),
+        order("o5", 30), order("o6", 31), order("o7", None)])
+    # Made-up reviews: a repeated row, one review covering two orders, two
+    # reviews of one order, and a review of an absent order.
+    reviews = frame(spark, "order_reviews", [
+        {"review_id": "r1", "order_id": "o1", "review_score": 5},
+        {"review_id": "r1", "order_id": "o1", "review_score": 5},
+        {"review_id": "r2", "order_id": "o2", "review_score": 1},
+        {"review_id": "r2", "order_id": "o3", "review_score": 1},
+        {"review_id": "r3", "order_id": "o4", "review_score": 4},
+        {"review_id": "r4", "order_id": "o5", "review_score": 2},
+        {"review_id": "r5", "order_id": "o5", "review_score": 3},
+        {"review_id": "r6", "order_id": "o6", "review_score": 1},
+        {"review_id": "r7", "order_id": "o7", "review_score": 2},
+        {"review_id": "r8", "order_id": "o9", "review_score": 5},
+    ])
+    got = {r.band_no: (r.delay_band, r.order_count, r.review_count, r.mean_score,
+                       r.dissatisfied_share)
+           for r in trends.review_score_by_delay(orders, reviews).collect()}
+    assert got == {
+        0: ("not delivered", 1, 1, 2.0, 1.0),
+        1: ("early by 8 days or more", 1, 1, 5.0, 0.0),
+        2: ("early by 1 to 7 days", 1, 1, 1.0, 1.0),
+        3: ("on the estimated day", 1, 1, 1.0, 1.0),
+        4: ("late by 1 to 7 days", 1, 1, 4.0, 0.0),
+        5: ("late by 8 to 30 days", 1, 2, 2.5, 0.5),
+        6: ("late by more than 30 days", 1, 1, 1.0, 1.0),
+    }
