@@ -235,7 +235,10 @@ def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     orders table have no delay and are left out; orders never delivered form
     their own band. A review is dissatisfied at a score of 2 or less.
     """
+    # Partitioned by order alone, the de-duplication and the join share one
+    # shuffle of the reviews; repeated rows are too rare for a map-side combine.
     per_review = (reviews.filter(F.col("order_id").isNotNull() & F.col("review_id").isNotNull())
+                  .repartition("order_id")
                   .groupBy("order_id", "review_id")
                   .agg(F.min("review_score").alias("review_score")))
     band_no, band = delay_band("order_delivered_customer_date", "order_estimated_delivery_date")
