@@ -14,8 +14,8 @@ a streaming aggregate cannot keep, are stored as additive per-batch partials at
 ``(group, order_id)`` grain; reading the totals sums the partials per
 ``(group, order_id)`` and then per group. No watermark is used: a late line
 updates its own purchase day however late it arrives. The de-duplication state
-therefore holds every key seen; the state store (RocksDB on a cluster) keeps it
-on executor disk, partitioned by key.
+therefore holds every key seen; unless the session names another state store,
+the jobs keep it in RocksDB on executor disk, partitioned by key.
 """
 
 from __future__ import annotations
@@ -46,6 +46,21 @@ class StreamFolders:
         return cls(f"{base}/checkpoint", f"{base}/target")
 
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Spark's state store that keeps state in RocksDB on executor disk.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store.
+
+    The de-duplication state holds every key seen; the default store would
+    hold it in executor memory.
+    """
+    if not spark.conf.get(STATE_STORE_SETTING, None):
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+
+
 def table_stream(spark: SparkSession, source: str, name: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in folder ``source``.
@@ -53,6 +68,7 @@ def table_stream(spark: SparkSession, source: str, name: str,
     ``source`` holds either ``{name}.parquet`` files or is itself a folder of
     the table's Parquet parts (files whose name starts with ``part-``).
     """
+    use_disk_state(spark)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -103,3 +103,21 @@ def test_late_alerts_once_across_restart(spark, tables_dir):
                          > F.col("order_estimated_delivery_date"))
     assert alerts.count() == late.count() == alerts.select("order_id").distinct().count()
     assert set(alerts.columns) >= set(TABLES["shop_orders"].fieldNames()[:2])
+
+
+def test_state_store_setting_is_kept_when_named(spark):
+    from bazaarlens.streaming.jobs import ROCKSDB_STATE_STORE, STATE_STORE_SETTING, use_disk_state
+    before = spark.conf.get(STATE_STORE_SETTING, None)
+    memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.set(STATE_STORE_SETTING, memory)
+        use_disk_state(spark)
+        assert spark.conf.get(STATE_STORE_SETTING) == memory
+        spark.conf.unset(STATE_STORE_SETTING)
+        use_disk_state(spark)
+        assert spark.conf.get(STATE_STORE_SETTING) == ROCKSDB_STATE_STORE
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_SETTING)
+        else:
+            spark.conf.set(STATE_STORE_SETTING, before)
