@@ -1,35 +1,25 @@
 """Where jobs keep what they write.
 
 Jobs that must store a table (the wide table, a quarantine table, streaming
-targets and their checkpoints) write below the cluster's shared checkpoint
-folder, ``spark.checkpoint.dir``. A local session without that setting gets a
-fresh temporary folder; a cluster session without it is an error, because a
-machine-local folder would not survive the loss of an executor.
+targets and their checkpoints) write below the session's shared checkpoint
+folder, ``spark.checkpoint.dir``. A session without that setting uses a folder in
+its warehouse (``spark.sql.warehouse.dir``), which every executor reaches too. The
+rule is the same for local sessions and clusters.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local sessions if missing."""
+    """The session's shared checkpoint folder, set to one in the warehouse if missing."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder that every "
-                "executor can reach before running jobs that store tables"
-            )
-        configured = tempfile.mkdtemp(prefix="bazaarlens-")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir")
+                            or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
     return sc.getCheckpointDir()
 
 
