@@ -14,11 +14,15 @@ import re
 from array import array
 from functools import lru_cache
 
-#: A word with the white space before it, or white space at the end. The
-#: characters U+001C to U+001F are white space to Python, not to the tokenizer.
-WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-#: Words a worker remembers before it starts afresh, and the longest one kept.
-REMEMBERED_WORDS = 500_000
+#: Letters or digits up to ASCII punctuation, or all up to white space, with the white
+#: space before them; or white space at the end. The characters U+001C to U+001F
+#: are white space to Python, not to the tokenizer.
+WORD = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)|\s+")
+#: The vocabulary writes a byte that is no visible Latin-1 character as one from U+0100 on.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_CHARACTERS = {b: chr(256 + i) for i, b in enumerate(HIDDEN)}
+#: Words in each of the two generations that a worker remembers, and the longest one kept.
+REMEMBERED_WORDS = 350_000
 LONGEST_REMEMBERED = 48
 
 
@@ -30,22 +34,36 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class WordEncoder(dict):
-    """Maps words to their ids as little-endian unsigned 32-bit integers."""
+    """Maps words to their ids as little-endian unsigned 32-bit integers.
+
+    When it is full, its words become the older generation and it starts anew;
+    words that recur move over from there, so frequent ones are never lost.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.model = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            if word.removeprefix(" ").isalpha():  # one piece: it needs no splitting
+                found = [t.id for t in self.model.tokenize(
+                    word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+            else:
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = array("I", found).tobytes()
         if len(word) <= LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, WORD.findall(text)))
 
