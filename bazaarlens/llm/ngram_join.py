@@ -2,8 +2,9 @@
 
 If two sets are similar enough, the first tokens of both under any fixed order of
 all tokens overlap. Candidates share such a prefix token under one order that puts
-frequent shingles last, and are kept only if they also share one under two other
-orders; the full sets decide.
+frequent shingles last, at places in it that leave enough tokens to share. They are
+kept only if short signatures of the sets allow the similarity and if they also
+share a prefix token under two other orders; then the full sets decide.
 
 Groups of near copies would give a pair for each two members. As only the groups
 are wanted, each token first links its documents to one of them, chosen anew for
@@ -24,6 +25,10 @@ from bazaarlens.llm.components import connected_components
 from bazaarlens.llm.shingles import mixed, shingle_sets
 from bazaarlens.session import run_dir, stage
 
+#: Bits of the filter that tells which texts to read again: 8 MB, whatever the input's size.
+FILTER_BITS = 1 << 26
+#: Bits of the smallest signature; it doubles until a set has no more tokens than bits.
+SIGNATURE_BITS = 1024
 #: Counters of the shingle frequency sketch: two rows of this many, whatever the input's size.
 COUNTERS = 1 << 16
 
@@ -79,45 +84,100 @@ def as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
+def signature(tokens: np.ndarray) -> np.ndarray:
+    """For each of some power of two of bits, whether an odd number of tokens fall on it.
+
+    A token in both sets changes no bit of the difference of two signatures, so
+    that difference has at most as many bits as tokens are in one set only. The two
+    halves of a signature together make the one of half its size.
+    """
+    bits = max(SIGNATURE_BITS, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else SIGNATURE_BITS
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def rare_prefixes(batches, words: int, percent: int, ranks: np.ndarray):
-    """For each text its set's size, a 128-bit name of the set and its prefix of rare tokens."""
+    """For each text its set's size, a 128-bit name of the set, its signature and its rare tokens."""
     from hashlib import blake2b
 
     for batch in batches:
-        sizes, names, prefixes = [], [], []
+        sizes, names, signatures, prefixes = [], [], [], []
         for tokens in shingle_sets(batch.column(1), words):
             sizes.append(len(tokens))
             names.append(blake2b(tokens.tobytes(), digest_size=16).digest())
+            signatures.append(signature(tokens))
             prefixes.append(rare_prefix(tokens, ranks, percent))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-             as_lists(prefixes)], names=["id", "n", "set_name", "prefix"])
+             as_lists(signatures), as_lists(prefixes)],
+            names=["id", "n", "set_name", "signature", "prefix"])
 
 
-def full_sets(batches, words: int, percent: int):
-    """Each text's whole set, and its prefixes by ascending and by descending hash."""
+def full_sets(batches, words: int, wanted: np.ndarray):
+    """The whole set, in ascending order of its hashes, of each text whose filter bit is set."""
     for batch in batches:
-        sets = list(shingle_sets(batch.column(1), words))
-        sizes = [prefix_size(len(s), percent) for s in sets]
+        slot = batch.column(2).to_numpy()
+        batch = batch.filter(pa.array((wanted[slot >> 6] >> (slot & 63)) & 1 == 1))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), as_lists([s[:n] for s, n in zip(sets, sizes, strict=True)]),
-             as_lists([s[len(s) - n:] for s, n in zip(sets, sizes, strict=True)]), as_lists(sets)],
-            names=["id", "low", "high", "tokens"])
+            [batch.column(0), as_lists([s.view(np.int64) for s in shingle_sets(batch.column(1), words)])],
+            names=["id", "tokens"])
+
+
+def sets_of(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the texts with the given distinct ids.
+
+    A filter of fixed size drops most other texts where they are read, so they
+    are not shuffled; the join removes the few that pass it by chance.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+    wanted = np.zeros(FILTER_BITS >> 6, np.int64)
+    wanted[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return texts.withColumn("slot", slot).mapInArrow(
+        partial(full_sets, words=words, wanted=wanted), "id long, tokens array<long>").join(
+        ids, "id", "left_semi")
+
+
+def beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """The pairs ``(a, b)`` with columns of ``table`` for both sides, named ``column_a`` and ``column_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("id").alias(side), *(
+            F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
+
+def possible_pairs(pairs: DataFrame, docs_sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures do not rule out the similarity."""
+    size = F.least(F.size("signature_a"), F.size("signature_b"))
+
+    def fitted(bits: str):
+        halves = F.slice(bits, 1, size), F.slice(bits, size + 1, size)
+        return F.when(F.size(bits) == size, F.col(bits)).otherwise(
+            F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y)))
+
+    apart = F.aggregate(F.zip_with(fitted("signature_a"), fitted("signature_b"), lambda x, y: F.bit_count(
+        x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = F.col("n_a") + F.col("n_b")
+    # shared <= (both - apart) / 2, and shared / (both - shared) >= percent / 100
+    # Sizes of similar sets differ by less than half, so signatures by one doubling at most.
+    return beside(pairs, docs_sets, "n", "signature").where(
+        (100 + percent) * (both - apart) >= 2 * percent * both).select("a", "b")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that pass the other two orders and whose sets are similar enough."""
-    def beside(pairs, columns):
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("id").alias(side), *(
-                F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-        return pairs
-
-    filtered = beside(pairs, ["low", "high"]).where(
-        F.arrays_overlap("low_a", "low_b") & F.arrays_overlap("high_a", "high_b")).select("a", "b")
+    """The pairs that share a token early in two other orders and whose sets are similar enough."""
+    def first(side: str, descending: bool):
+        size = F.size(f"tokens_{side}")
+        prefix = (size - F.ceil(size * percent / 100) + 1).cast("int")
+        return F.slice(f"tokens_{side}", size - prefix + 1 if descending else 1, prefix)
+
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     either = F.size("tokens_a") + F.size("tokens_b") - shared
-    return beside(filtered, ["tokens"]).where(100 * shared >= percent * either).select("a", "b")
+    return (beside(pairs, sets, "tokens")
+            .where(F.arrays_overlap(first("a", False), first("b", False)))
+            .where(F.arrays_overlap(first("a", True), first("b", True)))
+            .where(100 * shared >= percent * either).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -142,42 +202,46 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranks = frequency_ranks(counts)
 
     docs_sets = stage(texts.mapInArrow(partial(rare_prefixes, words=words, percent=percent, ranks=ranks),
-                                       "id long, n long, set_name binary, prefix array<long>"),
+                                       "id long, n long, set_name binary, signature array<long>, prefix array<long>"),
                       f"{folder}/prefixes")
     # Equal sets are one node, named by the smallest id.
     nodes = docs_sets.where("n > 0").groupBy("set_name").agg(F.min("id").alias("node"))
-    postings = (docs_sets.join(nodes, F.col("id") == F.col("node"), "left_semi")
-                .select(F.explode("prefix").alias("token"), "id", "n"))
+    postings = docs_sets.select(F.posexplode("prefix").alias("place", "token"), "id", "n")
     # Most tokens have one document and end here, before anything else is joined.
-    shared = postings.groupBy("token").agg(
-        F.count(F.lit(1)).alias("docs"), F.min_by(F.struct("id", "n"), F.xxhash64("id", "token"))
-        .alias("hub")).where("docs > 1")
-    postings = stage(postings.join(shared, "token"), f"{folder}/postings")
-
-    fits = "100 * least({0}, {1}) >= " + str(percent) + " * greatest({0}, {1})"
-    involved = postings.select("id").distinct()
-    sets = stage(texts.join(involved, "id", "left_semi").mapInArrow(
-        partial(full_sets, words=words, percent=percent),
-        "id long, low array<long>, high array<long>, tokens array<long>"), f"{folder}/sets")
-
-    to_hub = postings.where("id != hub.id and " + fits.format("n", "hub.n")).select(
-        F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-    links = stage(similar_pairs(to_hub, sets, percent), f"{folder}/hub_links")
+    shared = postings.groupBy("token").count().where("count > 1").select("token")
+    postings = stage(postings.join(shared, "token").join(
+        nodes.select(F.col("node").alias("id")), "id", "left_semi"), f"{folder}/postings")
+
+    def may_link(x: str, y: str):
+        """If this is the first token they share, at most what follows it is shared."""
+        needed = f"{percent} * ({x}.n + {y}.n)"
+        return F.expr(f"{100 + percent} * least({x}.n - {x}.place, {y}.n - {y}.place) >= {needed}")
+
+    def pair(x: str, y: str):
+        return F.least(f"{x}.id", f"{y}.id").alias("a"), F.greatest(f"{x}.id", f"{y}.id").alias("b")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stage(possible_pairs(pairs.distinct(), docs_sets, percent), f"{folder}/{name}_pairs")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = stage(sets_of(ids, texts, words), f"{folder}/{name}_sets")
+        return stage(similar_pairs(pairs, sets, percent), f"{folder}/{name}_links")
+
+    hubs = postings.groupBy("token").agg(
+        F.min_by(F.struct("id", "n", "place"), F.xxhash64("id", "token")).alias("hub"))
+    links = linked(postings.alias("x").join(hubs.select("token", "hub.*").alias("y"), "token").where(
+        may_link("x", "y") & F.expr("x.id != y.id")).select(*pair("x", "y")), "hub")
     groups = stage(connected_components(links), f"{folder}/hub_groups")
 
     grouped = postings.join(groups, F.col("id") == F.col("node"), "left").select(
-        "token", "id", "n", F.coalesce("component", "id").alias("component"))
-    main = grouped.groupBy("token", "component").agg(F.count(F.lit(1)).alias("docs")).groupBy(
-        "token").agg(F.max_by("component", F.struct("docs", "component")).alias("main"),
-                     F.count(F.lit(1)).alias("groups")).where("groups > 1")
+        "token", "id", "n", "place", F.coalesce("component", "id").alias("component"))
+    main = grouped.groupBy("token", "component").count().groupBy("token").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.count(F.lit(1)).alias("groups")).where("groups > 1")
     grouped = stage(grouped.join(main, "token"), f"{folder}/grouped")
-    outside, other = grouped.where("component != main").alias("x"), grouped.alias("y")
-    across = outside.join(other, F.expr(
-        "x.token = y.token and x.component != y.component and (y.component = y.main or x.id < y.id)"
-        " and " + fits.format("x.n", "y.n"))).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    links = links.union(similar_pairs(across, sets, percent))
-    groups = connected_components(links)
+    across = grouped.where("component != main").alias("x").join(grouped.alias("y"), F.expr(
+        "x.token = y.token and x.component != y.component and (y.component = y.main or x.id < y.id)")
+        & may_link("x", "y")).select(*pair("x", "y"))
+    groups = connected_components(links.union(linked(across, "other")))
 
     return docs_sets.join(nodes, "set_name", "left").join(
         groups.withColumnRenamed("node", "grouped"), F.col("node") == F.col("grouped"), "left").select(
