@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import exact_dedup, ngram_join, packing, token_files
+from bazaarlens.llm import (
+    byte_bpe,
+    exact_dedup,
+    license_scan,
+    main_text,
+    ngram_join,
+    packing,
+    token_files,
+    toxicity,
+    vector_graph,
+)
 from bazaarlens.llm.token_ids import tokenizer_json
 from bazaarlens.session import run_dir
 from bazaarlens.sources.tables import table_path
 
+#: The score from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
@@ -36,3 +49,41 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return packing.pack_documents(documents(spark, tables_dir), tokenizer_json())
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's ids by token ranks, and of the bytes decoded from them."""
+    ranks = byte_bpe.read_ranks()
+    encoded = byte_bpe.encode_texts(documents(spark, tables_dir), ranks)
+    return byte_bpe.with_decoded(encoded, ranks).select(
+        "doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of 0.98 or more."""
+    return vector_graph.near_duplicate_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the labels is held out from training."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.with_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
+    return main_text.with_main_text(pages).select(
+        "page_id", "url", F.col("main_text").alias("text"),
+        F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return license_scan.scan_licenses(documents(spark, tables_dir))
