@@ -34,7 +34,7 @@ class ToxicityModel:
 
 
 def ngram_slots(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of text number and n-gram slot, with repeats, for some texts at a time."""
+    """Pairs of text number and n-gram slot, with repeats, for some whole texts at a time."""
     first, waiting, size = 0, [], 0
     for i, text in enumerate(texts):
         waiting.append(f" {(text or '').lower()} ")
@@ -43,25 +43,31 @@ def ngram_slots(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
             codes = np.frombuffer("".join(waiting).encode("utf-32-le", "surrogatepass"), np.uint32)
             ends = np.cumsum([len(codes_of) for codes_of in waiting])
             owner = np.repeat(np.arange(first, i + 1), np.diff(ends, prepend=0))
-            hashes = np.zeros(len(codes), np.uint32)
+            hashes, owners, slots = np.zeros(len(codes), np.uint32), [], []
             for n in range(1, max(LENGTHS) + 1):
                 # hashes[p] is that of the n characters from p on
                 hashes = hashes[:len(codes) - n + 1] * np.uint32(0x01000193) + codes[n - 1:]
                 if n in LENGTHS:
                     inside = owner[:len(hashes)] == owner[n - 1:]
                     mixed = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-                    yield owner[:len(hashes)][inside], (mixed >> np.uint32(12))[inside]
+                    owners.append(owner[:len(hashes)][inside])
+                    slots.append((mixed >> np.uint32(12))[inside])
+            yield np.concatenate(owners), np.concatenate(slots)
             first, waiting, size = i + 1, [], 0
 
 
-def present(texts: list[str | None], keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of text number and slot, for slots where ``keep`` is true."""
-    found = [np.zeros(0, np.int64)]
+def distinct(texts: list[str | None], keep: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct pairs of text number and slot, where ``keep`` is true, for some whole texts at a time."""
     for owner, slot in ngram_slots(texts):
         kept = keep[slot]
-        found.append(np.unique(owner[kept].astype(np.int64) * SLOTS + slot[kept]))
-    pairs = np.unique(np.concatenate(found))
-    return pairs // SLOTS, pairs % SLOTS
+        pairs = np.unique(owner[kept].astype(np.int64) * SLOTS + slot[kept])
+        yield pairs // SLOTS, pairs % SLOTS
+
+
+def present(texts: list[str | None], keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All those pairs at once, for a ``keep`` that few slots pass."""
+    parts = [(np.zeros(0, np.int64),) * 2, *distinct(texts, keep)]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, least_texts: int = 5, features: int = 20_000,
@@ -72,9 +78,10 @@ def fit(texts: list[str | None], toxic: np.ndarray, least_texts: int = 5, featur
     model = ToxicityModel(np.zeros(SLOTS), float(np.log(prior / (1 - prior))))
     if not 0 < toxic.sum() < len(toxic):
         return model
-    owner, slot = present(texts, np.ones(SLOTS, bool))
-    have = np.bincount(slot, minlength=SLOTS)
-    with_toxic = np.bincount(slot, toxic[owner], SLOTS)
+    have, with_toxic = np.zeros(SLOTS), np.zeros(SLOTS)
+    for owner, slot in distinct(texts, np.ones(SLOTS, bool)):
+        have += np.bincount(slot, minlength=SLOTS)
+        with_toxic += np.bincount(slot, toxic[owner], SLOTS)
     ratio = np.log((with_toxic + 1) / (toxic.sum() + 2)) - np.log(
         (have - with_toxic + 1) / (len(toxic) - toxic.sum() + 2))
     # A log-count ratio in units of its sampling error tells the telling n-grams.
@@ -84,8 +91,8 @@ def fit(texts: list[str | None], toxic: np.ndarray, least_texts: int = 5, featur
     chosen = chosen[telling[chosen] > 3]
     number = np.full(SLOTS, -1)
     number[chosen] = np.arange(len(chosen))
-    used = number[slot] >= 0
-    owner, feature = owner[used], number[slot[used]]
+    owner, slot = present(texts, number >= 0)
+    feature = number[slot]
     value = ratio[chosen][feature]
 
     # Logistic regression by Adam steps over all texts.
