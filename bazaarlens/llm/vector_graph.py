@@ -60,8 +60,8 @@ def pruned_neighbours(vectors: np.ndarray) -> np.ndarray:
     return kept
 
 
-def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbour lists (padded with -1), joined over overlapping clusters, and the medoids."""
+def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All neighbours in one list, joined over overlapping clusters, where each vector's start, and the medoids."""
     n = len(vectors)
     medoids = np.linspace(0, n - 1, max(1, n // 500) if n > 1 else 1).astype(int)
     nearest = np.argsort(-(vectors @ vectors[medoids].T), axis=1)[:, :2]
@@ -77,14 +77,11 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     source = np.concatenate(sources + targets)
     target = np.concatenate(targets + sources)
     source, target = np.unique(np.stack([source, target]), axis=1)
-    place = np.arange(len(source)) - np.searchsorted(source, source)
-    graph = np.full((n, place.max(initial=0) + 1), -1)
-    graph[source, place] = target
-    return graph, medoids
+    return target, np.searchsorted(source, np.arange(n + 1)), medoids
 
 
-def search(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, medoids: np.ndarray,
-           least: float) -> np.ndarray:
+def search(queries: np.ndarray, vectors: np.ndarray, neighbours: np.ndarray, starts: np.ndarray,
+           medoids: np.ndarray, least: float) -> np.ndarray:
     """Similarities of the vectors that each query's walk met; minus infinity for the others."""
     met = np.full((len(queries), len(vectors)), -np.inf)
     met[:, medoids] = queries @ vectors[medoids].T
@@ -100,10 +97,14 @@ def search(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, medoids:
         if not len(query):
             break
         expanded |= chosen
-        to = graph[node]
-        query, to = np.repeat(query, to.shape[1])[to.ravel() >= 0], to[to >= 0]
-        fresh = np.unique(np.stack([query, to])[:, np.isneginf(met[query, to])], axis=1)
-        for part in np.array_split(fresh, len(fresh[0]) // 50_000 + 1, axis=1):
+        near = np.zeros(met.shape, bool)
+        for q in np.unique(query):
+            nodes = node[query == q]
+            counts = starts[nodes + 1] - starts[nodes]
+            first = np.repeat(starts[nodes] - np.cumsum(counts) + counts, counts)
+            near[q, neighbours[first + np.arange(len(first))]] = True
+        fresh = np.stack(np.nonzero(near & np.isneginf(met)))
+        for part in np.array_split(fresh, len(fresh[0]) // 20_000 + 1, axis=1):
             met[part[0], part[1]] = np.einsum("ij,ij->i", queries[part[0]], vectors[part[1]])
     return met
 
@@ -118,17 +119,17 @@ def shard_links(table: pa.Table, least: float) -> pa.Table:
     queries, points, names = vectors[asked], vectors[held], ids[held]
     out_ids, out_others, out_links = [], [], []
     if len(asked) and len(held):
-        graph, medoids = build_graph(points)
+        graph = build_graph(points)
         some = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
         true = some @ points.T >= least
-        found = search(some, points, graph, medoids, least) >= least
+        found = search(some, points, *graph, least) >= least
         scan = (found & true).sum() < RECALL * true.sum()
         # A query that is not among the points has a place after them.
         nodes, place = np.unique(np.concatenate([names, ids[asked]]), return_inverse=True)
         group = np.arange(len(nodes))
-        for low in range(0, len(queries), 256):
-            part = queries[low:low + 256]
-            met = part @ points.T if scan else search(part, points, graph, medoids, least)
+        for low in range(0, len(queries), 128):
+            part = queries[low:low + 128]
+            met = part @ points.T if scan else search(part, points, *graph, least)
             for i, linked in enumerate(met >= least):
                 own = ids[asked[low + i]]
                 others = np.flatnonzero(linked & (names != own))
