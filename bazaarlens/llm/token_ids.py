@@ -22,7 +22,7 @@ WORD = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_CHARACTERS = {b: chr(256 + i) for i, b in enumerate(HIDDEN)}
 #: Words in each of the two generations that a worker remembers, and the longest one kept.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 150_000
 LONGEST_REMEMBERED = 48
 
 
