@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
-_TIMESTAMP_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+_TIMESTAMP_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def col(c: str | Column) -> Column:

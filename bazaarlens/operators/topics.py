@@ -45,8 +45,12 @@ def document_vectors(dtm: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def fit_topics(vectors: DataFrame, vocabulary: list[str], k: int, seed: int = 123,
-               alpha: float = 0.1, max_iter: int = 30, subsampling: float = 0.1) -> TopicFit:
-    """Fit LDA with the online variational optimizer, ``alpha`` as starting concentration."""
+               alpha: float = 0.1, max_iter: int = 20, subsampling: float = 1.0) -> TopicFit:
+    """Fit LDA with the online variational optimizer, ``alpha`` as starting concentration.
+
+    Each iteration draws documents with replacement. At these defaults the share that is
+    never drawn is about two in a billion.
+    """
     lda = LDA(k=k, seed=seed, optimizer="online", docConcentration=[alpha],
               maxIter=max_iter, subsamplingRate=subsampling, featuresCol="features")
     return TopicFit(lda.fit(vectors), vocabulary, vectors, k)

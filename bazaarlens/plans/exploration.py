@@ -176,10 +176,10 @@ def write_profile_tables(spark: SparkSession, tables_dir: str,
                          folder: str | None = None) -> DataFrame:
     """Write every profile section as its own table below ``folder``.
 
-    Without ``folder`` the tables go to a new folder below the shared
-    checkpoint folder. Rerunning into the same folder replaces its tables.
+    Without ``folder`` the tables go to ``marketplace_profile`` in the session's
+    warehouse. Rerunning replaces the tables of the run before.
     """
-    folder = folder or f"{run_dir(spark, 'write_profile_tables')}/profile"
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/marketplace_profile"
     wide = _stored_wide(spark, tables_dir, "write_profile_tables")
     tables = {
         "profile_columns": profile.profile_columns(wide),

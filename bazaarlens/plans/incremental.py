@@ -16,9 +16,9 @@ buyers and sellers are read whole with each batch. Applying batch ``b``:
 
 A batch already in the ledger is skipped, so repeating it changes nothing, and
 a restarted run continues with the first batch that is not in the ledger.
-Batch ids must sort in the order the batches are applied (for monthly
-batches, ``yyyy-MM``). If an order comes again in a later batch, its rows from
-the latest batch replace the earlier ones.
+The ledger keeps the order in which batches were applied, which need not be that
+of their ids: a late month may follow a later one. If an order comes again, its
+rows from the last applied batch replace the earlier ones.
 """
 
 from __future__ import annotations
@@ -55,21 +55,25 @@ class OrderStore:
         """Ids of the batches applied so far, in order (one small row per batch)."""
         if not self._exists(self.ledger):
             return []
-        return sorted(r.batch for r in self.spark.read.parquet(self.ledger)
-                      .select("batch").distinct().collect())
+        return [r.batch for r in self.spark.read.parquet(self.ledger)
+                .orderBy("position").collect()]
 
-    def _record(self, batch_id: str) -> None:
-        (self.spark.createDataFrame([(batch_id,)], "batch string")
+    def _record(self, batch_id: str, position: int) -> None:
+        (self.spark.createDataFrame([(batch_id, position)], "batch string, position int")
              .write.mode("append").parquet(self.ledger))
 
-    def _all(self, path: str) -> DataFrame:
-        """Rows below ``path`` of every batch, with their ``batch`` id as text."""
-        return self.spark.read.option("basePath", path).parquet(path).withColumn(
-            "batch", F.col("batch").cast("string"))
+    def _all(self, path: str, batches: list[str]) -> DataFrame:
+        """Rows below ``path`` of the given batches, with the ``version`` they were written as.
+
+        Batches without a ledger entry, left by a run that stopped, are not read.
+        """
+        if not batches:
+            raise ValueError("no batch has been applied")
+        return self.spark.read.parquet(*(f"{path}/batch={b}" for b in batches))
 
     def _latest(self, path: str) -> DataFrame:
-        """Rows below ``path`` of each order's latest batch."""
-        return _latest_of(self._all(path))
+        """Rows below ``path`` of each order's last applied batch."""
+        return _latest_of(self._all(path, self.applied()))
 
     def wide(self) -> DataFrame:
         """The stored wide rows, in wide-table column order."""
@@ -94,33 +98,33 @@ def _same_seller(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 
 def _latest_of(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The rows of each order's latest batch, without the ``batch`` column.
+    """The rows of each order's last applied batch, without the ``version`` column.
 
     With ``among``, only the orders of ``among`` are resolved, but each one
     against all of its versions in ``rows``; ``among`` is a subset of ``rows``.
     """
     versions = rows if among is None else rows.join(
         among.select("order_id").distinct(), "order_id", "left_semi")
-    latest = versions.groupBy("order_id").agg(F.max("batch").alias("batch"))
+    latest = versions.groupBy("order_id").agg(F.max("version").alias("version"))
     return (rows if among is None else among).join(
-        latest, ["order_id", "batch"], "left_semi").drop("batch")
+        latest, ["order_id", "version"], "left_semi").drop("version")
 
 
 def _update_scorecard(store: OrderStore, batch_id: str, rows: DataFrame,
-                      previous: str | None) -> None:
+                      done: list[str]) -> None:
     grain = scorecard.seller_grain(fact.enrich(rows))
-    grain.write.mode("overwrite").parquet(f"{store.grain}/batch={batch_id}")
-    every = store._all(store.grain)
+    grain.withColumn("version", F.lit(len(done))).write.mode("overwrite").parquet(f"{store.grain}/batch={batch_id}")
+    every = store._all(store.grain, [*done, batch_id])
     # A batch changes the sellers of its orders and the sellers of any earlier
     # version of those orders, which the batch now replaces.
     batch_orders = (store.spark.read.parquet(f"{store.grain}/batch={batch_id}")
                          .select("order_id").distinct())
     touched = every.join(batch_orders, "order_id", "left_semi").select("seller_id").distinct()
-    # Only the touched sellers' grain is shuffled to find each order's latest batch.
+    # Only the touched sellers' grain is shuffled to find each order's last applied batch.
     current = _latest_of(every, _same_seller(every, touched, "left_semi"))
     recomputed = scorecard.scorecard_from_grain(current)
-    if previous is not None:
-        kept = _same_seller(store.spark.read.parquet(f"{store.scorecards}/batch={previous}"),
+    if done:
+        kept = _same_seller(store.spark.read.parquet(f"{store.scorecards}/batch={done[-1]}"),
                             touched, "left_anti")
         recomputed = kept.unionByName(recomputed)
     recomputed.write.mode("overwrite").parquet(f"{store.scorecards}/batch={batch_id}")
@@ -134,11 +138,11 @@ def apply_batch(store: OrderStore, batch_id: str, batch: dict[str, DataFrame],
     if batch_id in done:
         return False
     rows = batch_rows(batch, products, customers, sellers)
-    rows.write.mode("overwrite").parquet(f"{store.rows}/batch={batch_id}")
+    rows.withColumn("version", F.lit(len(done))).write.mode("overwrite").parquet(f"{store.rows}/batch={batch_id}")
     if with_scorecard:
-        stored = store.spark.read.parquet(f"{store.rows}/batch={batch_id}")
-        _update_scorecard(store, batch_id, stored, done[-1] if done else None)
-    store._record(batch_id)
+        stored = store.spark.read.parquet(f"{store.rows}/batch={batch_id}").drop("version")
+        _update_scorecard(store, batch_id, stored, done)
+    store._record(batch_id, len(done))
     return True
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import fact, ordering, revenue, scorecard, trends
+from bazaarlens.operators import demand, fact, ordering, revenue, scorecard, trends
 from bazaarlens.schemas import WIDE_COLUMNS, WIDE_INPUTS
 from bazaarlens.session import run_dir, stage
 from bazaarlens.sources.tables import load_tables, read_table
@@ -17,7 +17,7 @@ WIDE_ORDER = [(c, True, False) for c in ("order_id", "order_item_id", "payment_s
 
 def wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table as a lazy plan over the seven input tables."""
-    return fact.wide_from_tables(load_tables(spark, tables_dir, WIDE_INPUTS))
+    return fact.wide_from_tables(load_tables(spark, tables_dir, WIDE_INPUTS, register=False))
 
 
 def enriched_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,25 @@ def review_score_by_delivery_delay(spark: SparkSession, tables_dir: str) -> Data
     return trends.review_score_by_delay(t["shop_orders"], t["order_reviews"])
 
 
+def seller_demand_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and revenue of each seller in every month since its first sale."""
+    t = load_tables(spark, tables_dir, ("shop_orders", "order_items"), register=False)
+    return demand.seller_demand_by_month(t["shop_orders"], t["order_items"])
+
+
+def seller_repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many buyers return to each seller, how soon, and what their later orders bring."""
+    t = load_tables(spark, tables_dir, ("shop_orders", "order_items", "customers"), register=False)
+    return demand.seller_repeat_buyers(t["shop_orders"], t["order_items"], t["customers"])
+
+
+def payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and value of each month by payment type and instalment band."""
+    t = load_tables(spark, tables_dir, ("shop_orders", "order_payments"), register=False)
+    return demand.payment_mix_by_month(t["shop_orders"], t["order_payments"])
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "fact", "ordering", "revenue",
+    "DataFrame", "SparkSession", "F", "annotations", "demand", "fact", "ordering", "revenue",
     "scorecard", "trends", "WIDE_COLUMNS", "WIDE_INPUTS", "run_dir", "stage", "load_tables",
     "read_table"}]

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from bazaarlens.functions.text import lowercase, strip_digits, strip_punctuation
 from bazaarlens.operators import corpus, topics
-from bazaarlens.plans.marketplace import wide_table
 from bazaarlens.session import run_dir, stage
+from bazaarlens.sources.tables import read_table
 
 DEFAULT_TOPICS = 5
 
 
 def review_corpus(spark: SparkSession, tables_dir: str, max_score: int = 5) -> DataFrame:
-    return corpus.review_corpus(wide_table(spark, tables_dir), max_score)
+    """The commented reviews; every review is in the wide table, so its own table is enough."""
+    return corpus.review_corpus(read_table(spark, tables_dir, "order_reviews"), max_score)
 
 
 def review_clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

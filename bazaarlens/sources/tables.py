@@ -75,12 +75,9 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def sql_select(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Run a Spark SQL query over DataFrames given by name.
+    """Run a Spark SQL query over DataFrames that it names in braces, such as ``{orders}``.
 
-    Each frame is registered as a temporary view under its keyword, so the
-    query names it like a table; the plan stays lazy and Catalyst optimises it
-    together with the frames' own plans.
+    The session's own views are left alone; the plan stays lazy, and Catalyst
+    optimises it together with the frames' own plans.
     """
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    return spark.sql(query, **frames)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.columns import seconds_between
 from bazaarlens.schemas import TABLES
 from bazaarlens.session import run_dir
-from bazaarlens.sources.tables import read_table
+from bazaarlens.sources.tables import read_table, table_path
 
 ITEM_KEY = ["order_id", "order_item_id"]
 REVIEW_KEY = ["order_id", "review_id"]
@@ -65,14 +65,19 @@ def table_stream(spark: SparkSession, source: str, name: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in folder ``source``.
 
-    ``source`` holds either ``{name}.parquet`` files or is itself a folder of
-    the table's Parquet parts (files whose name starts with ``part-``).
+    ``source`` holds ``{name}.parquet``, a file or a folder of files with any names,
+    or is itself the folder of the table's files.
     """
     use_disk_state(spark)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", f"{{{name}.parquet,part-*.parquet}}").parquet(source)
+    table = table_path(source, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if found and not found[0].isDirectory():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
+    return reader.option("pathGlobFilter", "*.parquet").parquet(table if found else source)
 
 
 def run_available(query_writer) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import fact, scorecard
@@ -17,7 +18,8 @@ def _by_seller(df):
     return {r.seller_id: r.asDict() for r in df.fillna("<null>", ["seller_id"]).collect()}
 
 
-def test_resent_order_moves_to_another_seller(spark, tiny_dir):
+@pytest.mark.parametrize("ids", [("2017-01", "2017-02"), ("2017-03", "2017-02")], ids=["in order", "late"])
+def test_resent_order_moves_to_another_seller(spark, tiny_dir, ids):
     t = load_tables(spark, tiny_dir, None, register=False)
     items = t["order_items"]
     # The order and the seller it moves to are picked from the data: the order
@@ -35,9 +37,9 @@ def test_resent_order_moves_to_another_seller(spark, tiny_dir):
 
     store = OrderStore(spark, run_dir(spark, "resent-order-test"))
     fixed = (t["products"], t["customers"], t["sellers"])
-    assert apply_batch(store, "2017-01", first, *fixed, with_scorecard=True)
-    assert apply_batch(store, "2017-02", second, *fixed, with_scorecard=True)
-    assert not apply_batch(store, "2017-02", second, *fixed, with_scorecard=True)
+    assert apply_batch(store, ids[0], first, *fixed, with_scorecard=True)
+    assert apply_batch(store, ids[1], second, *fixed, with_scorecard=True)
+    assert not apply_batch(store, ids[1], second, *fixed, with_scorecard=True)
 
     items_now = items.filter(F.col("order_id") != moved).unionByName(second["order_items"])
     want = scorecard.seller_scorecard(fact.enrich(fact.order_rows(

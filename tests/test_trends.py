@@ -118,7 +118,7 @@ def test_sql_select_over_named_frames(spark):
         {"order_id": "o1", "price": 3}, {"order_id": "o1", "price": 4},
         {"order_id": "o9", "price": 5}])
     got = sql_select(spark, "SELECT o.order_id, count(i.order_id) AS n, sum(i.price) AS total "
-                            "FROM o LEFT JOIN i ON i.order_id = o.order_id GROUP BY o.order_id",
+                            "FROM {o} o LEFT JOIN {i} i ON i.order_id = o.order_id GROUP BY o.order_id",
                      o=orders, i=items)
     assert {(r.order_id, r.n, None if r.total is None else float(r.total))
             for r in got.collect()} == {("o1", 2, 7.0), ("o2", 0, None)}
