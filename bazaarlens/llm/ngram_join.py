@@ -7,7 +7,7 @@ kept only if short signatures of the sets allow the similarity and if they also
 share a prefix token under two other orders; then the full sets decide.
 
 Groups of near copies would give a pair for each two members. As only the groups
-are wanted, each token first links its documents to one of them, and tokens choose
+are wanted, each token first links its documents to a few of them, and tokens choose
 alike, so that a group has few such centres. What remains are pairs across different groups, all of which are
 compared, so no link between two groups is lost.
 """
@@ -27,8 +27,8 @@ from bazaarlens.session import run_dir, stage
 
 #: Bits of the filter that tells which texts to read again: 8 MB, whatever the input's size.
 FILTER_BITS = 1 << 26
-#: Documents that the tokens of a group of near copies link it to at first, at most.
-HUBS = 8
+#: Documents of each token that its other documents are compared with at first.
+HUBS = 16
 #: Bits of the smallest signature; it doubles until a set has no more tokens than bits.
 SIGNATURE_BITS = 1024
 #: Counters of the shingle frequency sketch: two rows of this many, whatever the input's size.
@@ -228,8 +228,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sets = stage(sets_of(ids, texts, words), f"{folder}/{name}_sets")
         return stage(similar_pairs(pairs, sets, percent), f"{folder}/{name}_links")
 
-    hubs = postings.groupBy("token").agg(
-        F.min_by(F.struct("id", "n", "place"), F.xxhash64("id", F.pmod("token", F.lit(HUBS)))).alias("hub"))
+    hubs = postings.groupBy("token").agg(F.array_distinct(F.array(*(
+        F.min_by(F.struct("id", "n", "place"), F.xxhash64("id", F.lit(i))) for i in range(HUBS)))).alias("hubs")
+        ).select("token", F.explode("hubs").alias("hub"))
     links = linked(postings.alias("x").join(hubs.select("token", "hub.*").alias("y"), "token").where(
         may_link("x", "y") & F.expr("x.id != y.id")).select(*pair("x", "y")), "hub")
     groups = stage(connected_components(links), f"{folder}/hub_groups")
