@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Maps that the ranks are spread over, and the rank of what is no token.
 MAPS, NONE = 1 << 16, 1 << 30
 #: Frequent pieces held by every task, and characters of text that are read together.
-FREQUENT, GROUP_CHARS = 300_000, 1 << 22
+FREQUENT, GROUP_CHARS = 150_000, 1 << 20
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -127,7 +127,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 
     A null or empty text has no ids. There are no special tokens: their names in a
     text are plain text. Rows with repeated ids are kept, an empty table stays empty,
-    and other columns are not read. The frequent pieces (at most 300,000) only save
+    and other columns are not read. The frequent pieces (at most 150,000) only save
     work; every piece is encoded by the same function.
     """
     folder = folder or run_dir(docs.sparkSession, "byte_bpe")
