@@ -131,6 +131,23 @@ def topic_prevalence(theta: DataFrame, lengths: DataFrame) -> DataFrame:
                            .alias("prevalence"))
 
 
+def topics_by_score(theta: DataFrame, lengths: DataFrame, scores: DataFrame, phi: DataFrame,
+                    n: int = 10) -> DataFrame:
+    """Each topic's token-weighted share of the reviews of a score, against its share of all.
+
+    ``scores`` has ``doc_id`` and ``review_score``. ``lift`` is above 1 where a score's
+    reviews dwell on the topic more than reviews do overall.
+    """
+    shares = theta.join(lengths, "doc_id").join(scores, "doc_id").groupBy("review_score", "topic").agg(
+        F.count(F.lit(1)).alias("doc_count"), F.sum("token_count").alias("token_count"),
+        (F.sum(F.col("weight") * F.col("token_count")) / F.sum("token_count")).alias("topic_share"))
+    terms = top_terms(phi, n).groupBy("topic").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms"))
+    return (shares.join(topic_prevalence(theta, lengths), "topic").join(terms, "topic")
+            .select("review_score", "topic", "doc_count", "token_count", "topic_share",
+                    (F.col("topic_share") / F.col("prevalence")).alias("lift"), "terms"))
+
+
 def term_relevance(phi: DataFrame, prevalence: DataFrame, lam: float = 0.6,
                    n: int = 30) -> DataFrame:
     """Top ``n`` terms per topic by relevance, with each term's saliency.

@@ -124,3 +124,13 @@ def topic_distances(spark: SparkSession, tables_dir: str,
                     k: int = DEFAULT_TOPICS) -> DataFrame:
     _, fit = _fit(spark, tables_dir, "topic_distances", k)
     return topics.topic_distances(topics.topic_term_weights(fit))
+
+
+def review_topics_by_score(spark: SparkSession, tables_dir: str,
+                           k: int = DEFAULT_TOPICS) -> DataFrame:
+    """What buyers write about at each review score."""
+    job = "review_topics_by_score"
+    dtm, fit = _fit(spark, tables_dir, job, k)
+    theta = stage(topics.document_topics(fit), f"{run_dir(spark, job)}/document_topics")
+    scores = review_corpus(spark, tables_dir).select("doc_id", "review_score")
+    return topics.topics_by_score(theta, corpus.document_lengths(dtm), scores, topics.topic_term_weights(fit))

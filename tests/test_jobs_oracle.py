@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from bazaarlens.plans import exploration, files, marketplace, reviews, streams
+from bazaarlens.plans import exploration, files, insights, marketplace, reviews, streams
 from bazaarlens.plans.reference_sql import available, reference_sql
 from conftest import data_root
 from oracle import assert_same, duck
 
-MODULES = (marketplace, exploration, reviews, streams, files)
+MODULES = (marketplace, exploration, reviews, streams, files, insights)
 COVERED_ELSEWHERE = {
     "enriched_wide_fact", "order_delivery_durations", "seller_order_summary", "seller_scorecard",
     "seller_scorecard_basic", "seller_annual_revenue", "revenue_band_summary",
