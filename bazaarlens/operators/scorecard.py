@@ -31,9 +31,6 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.columns import comment_length, seconds_between
 
-# Row order that decides mode ties: the value seen first wins (nulls first).
-FIRST_SEEN_ORDER = ("order_id", "order_item_id", "payment_sequential", "review_id")
-
 GRAIN = ("seller_id", "order_id", "product_id", "payment_type", "product_category_name")
 
 SCORECARD_COLUMNS = [
@@ -55,6 +52,16 @@ def _sum_count(name: str, x: Column) -> list[Column]:
     return [F.sum(x).alias(f"{name}_sum"), F.count(x).alias(f"{name}_n")]
 
 
+def row_place() -> Column:
+    """A wide row's place in its order: by line, then by payment, nulls first.
+
+    Both numbers share one ``bigint``, as Spark can only sort, not hash, to find the
+    least struct or string of a group.
+    """
+    line, payment = (F.coalesce(F.col(c).cast("bigint") + 1, F.lit(0)) for c in ("order_item_id", "payment_sequential"))
+    return F.shiftleft(line, 32) + payment
+
+
 def seller_grain(enriched: DataFrame, key: str = "seller_id") -> DataFrame:
     """Partial aggregates of enriched wide rows at the scorecard grain."""
     grain = [key, *GRAIN[1:]]
@@ -77,7 +84,7 @@ def seller_grain(enriched: DataFrame, key: str = "seller_id") -> DataFrame:
         F.sum(comment_length("review_comment_message")).alias("comment_len_sum"),
         F.count("review_comment_message").alias("comment_n"),
         F.sum((F.char_length("review_comment_message") > 0).cast("int")).alias("comment_nonempty"),
-        F.min(F.struct(*FIRST_SEEN_ORDER)).alias("first_seen"),
+        F.min(row_place()).alias("first_seen"),
         F.count("product_id").alias("product_n"),
     ]
     return enriched.groupBy(*grain).agg(*aggs)
@@ -154,11 +161,11 @@ def sales_metrics(summary: DataFrame, key: str = "seller_id") -> DataFrame:
 def grain_mode(grain: DataFrame, value: str, alias: str, key: str = "seller_id") -> DataFrame:
     """Most frequent ``value`` per key over wide rows, null eligible.
 
-    Ties go to the value seen first in :data:`FIRST_SEEN_ORDER`, then to the
+    Ties go to the value seen first by order, line and payment, then to the
     smaller value.
     """
-    per_value = grain.groupBy(key, value).agg(F.sum("rows").alias("n"),
-                                             F.min("first_seen").alias("first_seen"))
+    per_value = grain.groupBy(key, value).agg(
+        F.sum("rows").alias("n"), F.min(F.struct("order_id", "first_seen")).alias("first_seen"))
     best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("first_seen"), F.col(value)))
     return per_value.groupBy(key).agg(best[value].alias(alias))
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from bazaarlens.operators.scorecard import seller_grain
 from bazaarlens.plans import marketplace as jobs
 from bazaarlens.plans.reference_sql import reference_sql
 from conftest import data_root
@@ -35,3 +36,9 @@ def test_entry_band_summary_partitions_sellers(spark, tiny_dir):
     sellers = jobs.seller_annual_revenue(spark, tiny_dir).count()
     assert sum(r.seller_count for r in bands) == sellers
     assert all((r.band_no is None) == (r.band is None) for r in bands)
+
+
+def test_wide_rows_are_reduced_without_sorting(spark, tiny_dir):
+    grain = seller_grain(jobs.enriched_table(spark, tiny_dir))
+    plan = grain._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
