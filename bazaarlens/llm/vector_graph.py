@@ -1,7 +1,9 @@
 """Near-duplicate vectors by a search graph built on overlapping clusters.
 
 Pivots drawn from the vectors cut each label into shards: a vector belongs to the
-shards of its nearest pivots and is looked up in that of the nearest one. In a shard,
+shards of its nearest pivots and is looked up in that of the nearest one. Pivots lie
+apart, so a crowded group shares one, and the number of shards that a vector belongs to
+follows from the links of sampled vectors with all others of their label. In a shard,
 vectors are clustered again with overlap around medoids, each cluster gives every
 member a pruned list of neighbours, and the lists of all clusters are joined. A search
 walks the graph from the medoids and, once near enough, expands every vector within
@@ -23,8 +25,10 @@ from bazaarlens.session import run_dir, stage
 
 #: Vectors for each pivot, and the most pivots: they are held by every task.
 PER_PIVOT, MOST_PIVOTS = 2_000, 1_000
-#: Shards that a vector belongs to, and the most vectors in one task's graph.
+#: Shards that a vector belongs to at least, and the most vectors in one task's graph.
 OVERLAP, BLOCK = 4, 4_000
+#: Vectors whose links are sought in the whole table, and the share of them that shards must hold.
+SAMPLED, COVERED = 500, 0.995
 #: Neighbours considered and kept for each vector in a cluster, and how strictly they are pruned.
 CANDIDATES, DEGREE, ALPHA = 24, 12, 1.2
 #: Nearest vectors expanded by each search, and how far outside the range it looks further.
@@ -147,7 +151,52 @@ def shard_links(table: pa.Table, least: float) -> pa.Table:
                      "links": pa.array(out_links, pa.int64())})
 
 
-def in_shards(batches, pivots: np.ndarray):
+def apart(pivots: np.ndarray, least: float) -> np.ndarray:
+    """The pivots without those that lie within twice the angle of a link from an earlier one.
+
+    Whatever links with a pivot then has no nearer one, however many were drawn from its group.
+    """
+    alike, kept = min(max(2 * least ** 2 - 1, 0.5), 1 - 1e-9), []
+    for i, pivot in enumerate(pivots):
+        if (pivots[kept] @ pivot < alike).all():
+            kept.append(i)
+    return pivots[kept]
+
+
+def link_ranks(batches, pivots: np.ndarray, ids: np.ndarray, labels: np.ndarray, sample: np.ndarray, least: float):
+    """Links of each sampled vector, counted by the place that its nearest pivot has among the other's."""
+    nearest = (sample @ pivots.T).argmax(1)
+    counts = np.zeros((len(sample), len(pivots)), int)
+    for batch in batches:
+        names, kinds, vectors = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        fitting = np.flatnonzero([len(v) == pivots.shape[1] for v in vectors])
+        for low in range(0, len(fitting), 1_000):
+            rows = fitting[low:low + 1_000]
+            units = np.stack(vectors[rows])
+            units = units / np.abs(units).max(axis=1, keepdims=True)
+            units /= np.sqrt(np.einsum("ij,ij->i", units, units))[:, None]
+            row, query = np.nonzero((units @ sample.T >= least) & (kinds[rows, None] == labels) & (names[rows, None] != ids))
+            linked, row = np.unique(row, return_inverse=True)
+            ranks = np.argsort(np.argsort(-(units[linked] @ pivots.T), axis=1), axis=1)
+            np.add.at(counts, (query, ranks[row, nearest[query]]), 1)
+    query, rank = np.nonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(rank, pa.int64()),
+                                      pa.array(counts[query, rank], pa.int64())], names=["query", "rank", "links"])
+
+
+def shards_needed(ranks: pa.Table) -> int:
+    """In how many shards vectors must be, so that ``COVERED`` of all links, and of a vector's on average, are met."""
+    if not len(ranks):
+        return OVERLAP
+    query, rank, links = (ranks[c].to_numpy() for c in ("query", "rank", "links"))
+    counts = np.zeros((query.max() + 1, rank.max() + 1))
+    np.add.at(counts, (query, rank), links)
+    counts = counts[counts.any(axis=1)]
+    met = np.minimum(counts.sum(0).cumsum() / counts.sum(), (counts / counts.sum(1, keepdims=True)).mean(0).cumsum())
+    return max(OVERLAP, int((met < COVERED).sum()) + 1)
+
+
+def in_shards(batches, pivots: np.ndarray, overlap: int):
     """Unit vectors with the numbers of their nearest pivots; vectors that link with nothing are left out."""
     for batch in batches:
         ids, labels, units, near = [], [], [], []
@@ -157,7 +206,7 @@ def in_shards(batches, pivots: np.ndarray):
             if size > 0 and np.isfinite(size):
                 unit = values / size
                 unit /= np.sqrt(unit @ unit)
-                closest = np.argsort(-(pivots @ unit))[:OVERLAP] if len(unit) == pivots.shape[1] else [-1]
+                closest = np.argsort(-(pivots @ unit))[:overlap] if len(unit) == pivots.shape[1] else [-1]
                 ids.append(key)
                 labels.append(label)
                 units.append(unit)
@@ -177,8 +226,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
     zero, or hold a null or a value that is not finite link with nothing, nor do those without
     a label or of different lengths. Ids should be unique; an empty table stays empty.
 
-    Every link reported is real; the search may miss a few (each shard holds itself to a
-    recall of 0.98). Shards with more than 4,000 vectors are cut into blocks, and every block
+    Every link reported is real; the search may miss a few (shards are made to hold 0.995 of
+    the links of sampled vectors, and each holds itself to a recall of 0.98). Shards with more than 4,000 vectors are cut into blocks, and every block
     of searches meets every block of vectors, so a crowded one is spread over many tasks.
     """
     spark = vectors.sparkSession
@@ -188,12 +237,21 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
     usable = rows.where("label is not null and exists(vector, x -> x != 0)"
                         " and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf'))")
     count = usable.count()
-    drawn = usable.orderBy(F.xxhash64("id"), "id").limit(min(MOST_PIVOTS, count // PER_PIVOT + 1)).toArrow()
-    pivots = [np.array(v) for v in drawn["vector"].to_pylist()]
-    pivots = [v / np.abs(v).max() for v in pivots if len(v) == len(pivots[0])]
-    pivots = np.stack([v / np.sqrt(v @ v) for v in pivots]) if pivots else np.zeros((0, 0))
+    wanted = min(MOST_PIVOTS, count // PER_PIVOT + 1)
+    drawn = usable.orderBy(F.xxhash64("id"), "id").limit(wanted + SAMPLED).toArrow()
+    vectors = [np.array(v) for v in drawn["vector"].to_pylist()]
+    fitting = np.array([i for i, v in enumerate(vectors) if len(v) == len(vectors[0])], int)
+    drawn_units = [vectors[i] / np.abs(vectors[i]).max() for i in fitting]
+    drawn_units = np.stack([v / np.sqrt(v @ v) for v in drawn_units]) if drawn_units else np.zeros((0, 0))
+    pivots, overlap = apart(drawn_units[fitting < wanted], least), OVERLAP
+    if len(pivots) > OVERLAP:
+        sampled = fitting >= wanted
+        ids, labels = (drawn[c].to_numpy()[fitting[sampled]] for c in ("id", "label"))
+        overlap = shards_needed(usable.mapInArrow(
+            partial(link_ranks, pivots=pivots, ids=ids, labels=labels, sample=drawn_units[sampled], least=least),
+            "query long, rank long, links long").groupBy("query", "rank").agg(F.sum("links").alias("links")).toArrow())
 
-    units = stage(usable.mapInArrow(partial(in_shards, pivots=pivots),
+    units = stage(usable.mapInArrow(partial(in_shards, pivots=pivots, overlap=overlap),
                                     "id long, label long, vector array<double>, near array<int>"),
                   f"{folder}/units")
     members = units.select("id", "label", F.size("vector").alias("size"), "vector", F.posexplode("near").alias("nth", "shard"))

@@ -76,6 +76,22 @@ def test_vector_links_match_a_full_scan(spark):
     assert vector_graph.near_duplicate_vectors(frame.where("false")).count() == 0
 
 
+def test_a_crowded_group_keeps_its_links_however_many_pivots_are_drawn(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "PER_PIVOT", 20)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[::3] = rng.normal(size=64) + 0.12 * rng.normal(size=(1000, 64))
+    vectors[1::30] = vectors[2::30] + 0.12 * rng.normal(size=(100, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_graph.near_duplicate_vectors(frame).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    for group in (slice(0, None, 3), slice(1, None, 30)):
+        assert sum(found[i] for i in range(3000)[group]) >= 0.97 * links[group].sum() > 0
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(99, i) for i in range(50, 60)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
