@@ -52,18 +52,31 @@ SENTENCES = {
         " promote products derived from this software without specific prior written permission",
     23: "this source code form is subject to the terms of the mozilla public license v 2 0",
     24: "this is free and unencumbered software released into the public domain",
+    # The usual notices name the program before a colon or semicolon, which ends a sentence.
+    25: "you can redistribute it and or modify it under the terms of the gnu general public license as published"
+        " by the free software foundation either version 3 of the license or at your option any later version",
+    26: "you can redistribute it and or modify it under the terms of the gnu general public license as published"
+        " by the free software foundation either version 2 of the license or at your option any later version",
+    27: "you may obtain a copy of the license at",
+    28: "you can redistribute it and or modify it under the terms of the gnu general public license as published"
+        " by the free software foundation",
+    29: "either version 2 of the license or at your option any later version",
+    30: "either version 3 of the license or at your option any later version",
 }
 #: Runs of sentences and the SPDX identifier that each states; earlier rules go first.
 RULES = [
     ((19, 20, 21, 22), "BSD-3-Clause"), ((19, 20, 21), "BSD-2-Clause"), ((2, 3, 4), "Apache-2.0"),
-    ((2, 3), "Apache-2.0"), ((7, 8), "MIT"), ((1,), "Apache-2.0"), ((2,), "Apache-2.0"), ((5,), "MIT"),
+    ((2, 3, 27), "Apache-2.0"), ((2, 3), "Apache-2.0"), ((7, 8), "MIT"), ((1,), "Apache-2.0"), ((2,), "Apache-2.0"), ((5,), "MIT"),
     ((6,), "MIT"), ((7,), "MIT"), ((9,), "GPL-3.0-only"), ((10,), "GPL-3.0-or-later"),
     ((11,), "GPL-2.0-or-later"), ((12,), "CC-BY-NC-4.0"), ((13,), "CC-BY-4.0"), ((14,), "CC-BY-SA-4.0"),
     ((15,), "CC-BY-4.0"), ((16,), "CC-BY-SA-4.0"), ((17,), "CC-BY-NC-4.0"), ((23,), "MPL-2.0"),
-    ((24,), "Unlicense"), ((18,), "LicenseRef-all-rights-reserved"),
+    ((25,), "GPL-3.0-or-later"), ((26,), "GPL-2.0-or-later"),
+    ((28, 29), "GPL-2.0-or-later"), ((28, 30), "GPL-3.0-or-later"), ((24,), "Unlicense"), ((18,), "LicenseRef-all-rights-reserved"),
 ]
-#: A sentence ends at a blank line, or at . : ; ! ? or a list mark before white space.
-SENTENCE_END = r"[.:;!?]+\s+|\n\s*\n|[.:;!?]+$|\n\s*(?=[*\-0-9(])"
+#: A sentence ends at a line without words, or at . : ; ! ? before white space, but not after "v." for version.
+SENTENCE_END = r"(?<!\b[vV])[.:;!?]+\s+|\n(?:[^\p{L}\p{N}\n]*\n)+|[.:;!?]+$"
+#: What may start an item of a list, but also a wrapped line or one of a comment in source code.
+LIST_MARK = r"\n\s*(?=[*\-0-9(])"
 
 
 def sentence_numbers(text: Column) -> Column:
@@ -74,10 +87,13 @@ def sentence_numbers(text: Column) -> Column:
         words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
         return F.try_element_at(known, words)
 
+    def cut_unknown(sentences: Column, at: str) -> Column:
+        return F.flatten(F.transform(sentences, lambda s: F.when(
+            number(s).isNull() & s.contains("\n"), F.split(s, at)).otherwise(F.array(s))))
+
     # A licence sentence that is wrapped over lines, or follows other lines, is found either way.
     sentences = F.split(F.coalesce(text, F.lit("")), SENTENCE_END)
-    lines = F.flatten(F.transform(sentences, lambda s: F.when(
-        number(s).isNull() & s.contains("\n"), F.split(s, "\n")).otherwise(F.array(s))))
+    lines = cut_unknown(cut_unknown(sentences, LIST_MARK), "\n")
     return F.filter(F.transform(lines, number), lambda n: n.isNotNull())
 
 

@@ -157,3 +157,70 @@ def test_licences_by_runs_of_sentences(spark):
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.licenses) for r in found) == [
         (1, ["Apache-2.0"]), (2, ["LicenseRef-all-rights-reserved", "MIT"]), (3, []), (4, []), (5, []), (5, [])]
+
+
+#: The notices as their publishers word and wrap them, by the licence that they state.
+NOTICES = [
+    ("GPL-3.0-or-later", """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""),
+    ("GPL-2.0-or-later", """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+]
+NOTICES.append(("BSD-2-Clause", dict(NOTICES)["BSD-3-Clause"].split("3. Neither")[0]))
+
+
+def test_official_notices_are_found_in_plain_text_and_in_comments(spark):
+    texts = [(name, shape(notice)) for name, notice in NOTICES for shape in (
+        str, lambda t: "/*\n" + "\n".join(f" * {line.strip()}" for line in t.split("\n")) + "\n */\nint main() {}",
+        lambda t: "# Copyright (C) 2020 A. Writer\n#\n" + "\n".join(f"# {line.strip()}" for line in t.split("\n")))]
+    found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.licenses) for r in found] == [(name, [name]) for name, _ in texts]
+
+
+def test_every_rule_finds_its_own_sentences(spark):
+    rows = [(i, ". ".join(license_scan.SENTENCES[n] for n in run)) for i, (run, _) in enumerate(license_scan.RULES)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (tuple(r.sentences), r.licenses) for r in found} == {
+        i: (run, [name]) for i, (run, name) in enumerate(license_scan.RULES)}
