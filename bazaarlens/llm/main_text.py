@@ -3,9 +3,10 @@
 The standard library's parser streams a page's tags and texts. Each block of text
 becomes a line with its number of characters for each tag in it. Menus, forms, notices
 and the like are left out by their element, role or class. A line counts as content
-where the ratios, smoothed over the lines around it, lie in the upper of two clusters;
-the region of the page that holds the most content is the main text. Where a page says
-itself which element is its article, that is the region.
+where the ratios, smoothed over the lines around it, lie in the upper of two clusters.
+The main text reaches from the first such line to the last, and on to the next list of
+links on either side. Where a page says itself which element is its article, that is
+the main text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 import re
 from functools import partial
 from html.parser import HTMLParser
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,33 +38,40 @@ NAMES = frozenset("ad ads adsense advert advertisement adverts advertising spons
                   " subscribe subscription signup login sidebar menu nav navbar navigation breadcrumb breadcrumbs"
                   " footer comment comments commentlist disqus respond replies share sharing social related"
                   " recommended widget toolbar pagination pager".split())
-REGIONS = frozenset("article main section div td body".split())
 #: Lines over which ratios are smoothed, as the deviation of a Gaussian.
 SPREAD = 1.0
 
 
+class Line(NamedTuple):
+    text: str
+    ratio: float  # characters for each tag
+    links: int  # if most of the text is in links, their number
+    title: bool
+    in_article: bool
+
+
 class PageLines(HTMLParser):
-    """Collects lines of text with their ratio of characters to tags and the region they lie in."""
+    """Collects the lines of text that are not left out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, whether it is left out, its region
-        self.lines: list[tuple[str, float, int]] = []
-        self.articles: set[int] = set()
-        self.regions, self.tags, self.parts = 1, 0, []
+        self.open: list[tuple[str, bool, bool]] = []  # element, whether it is left out, whether in an article
+        self.lines: list[Line] = []
+        self.tags, self.links, self.linked, self.parts = 0, 0, 0, []
 
     def left_out(self, tag: str, attributes) -> bool:
         values = {k: (v or "").lower() for k, v in attributes}
         named = re.split(r"[^a-z]+", f"{values.get('class', '')} {values.get('id', '')}")
-        in_article = any(region in self.articles for _, _, region in self.open)
+        in_article = bool(self.open) and self.open[-1][2]
         return (tag in LEFT_OUT or tag == "header" and not in_article or "hidden" in values
                 or values.get("role") in ROLES or tag not in ("html", "body") and not NAMES.isdisjoint(named))
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, len(text) / (1 + self.tags), self.open[-1][2] if self.open else 0))
-        self.tags, self.parts = 0, []
+            self.lines.append(Line(text, len(text) / (1 + self.tags), max(1, self.links) * (2 * self.linked > len(text)),
+                                   any(tag == "h1" for tag, _, _ in self.open), bool(self.open) and self.open[-1][2]))
+        self.tags, self.links, self.linked, self.parts = 0, 0, 0, []
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -69,16 +79,12 @@ class PageLines(HTMLParser):
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()  # a paragraph ends where the next block starts
         self.tags += 1
+        self.links += tag == "a"
         if tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
-            above = self.open[-1] if self.open else ("", False, 0)
-            out, region = above[1] or self.left_out(tag, attrs), above[2]
-            if tag in ("article", "main") or tag in REGIONS and region not in self.articles:
-                region, self.regions = self.regions, self.regions + 1
-                if tag in ("article", "main") or any(r in self.articles for _, _, r in self.open):
-                    self.articles.add(region)
-            self.open.append((tag, out, region))
+            above = self.open[-1] if self.open else ("", False, False)
+            self.open.append((tag, above[1] or self.left_out(tag, attrs), above[2] or tag in ("article", "main")))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -92,6 +98,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
+            if any(tag == "a" for tag, _, _ in self.open):
+                self.linked += len(data.strip())
 
 
 def upper_cluster(ratios: np.ndarray) -> np.ndarray:
@@ -108,21 +116,33 @@ def upper_cluster(ratios: np.ndarray) -> np.ndarray:
     return upper
 
 
+def content_lines(lines: list[Line]) -> list[Line]:
+    """The lines from the first dense one to the last, those around them up to a list of links, and titles."""
+    if not lines:
+        return []
+    in_list = []
+    for _, run in groupby(lines, key=lambda x: x.links > 0):
+        run = list(run)
+        in_list += [sum(x.links for x in run) > 1] * len(run)
+    # Logarithms keep short paragraphs together with long ones, apart from links.
+    dense = np.flatnonzero(upper_cluster(np.log1p([x.ratio for x in lines])))
+    dense = [i for i in dense if not in_list[i]] or dense
+    first, last = dense[0], dense[-1]
+    while first > 0 and not in_list[first - 1]:
+        first -= 1
+    while last + 1 < len(lines) and not in_list[last + 1]:
+        last += 1
+    return [x for i, x in enumerate(lines) if first <= i <= last or x.title]
+
+
 def main_text(html: str | None) -> str:
     """The main text, one line for each block; empty if there is none."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x[2] in page.articles] or page.lines
-    if lines and not page.articles:
-        content = upper_cluster(np.array([ratio for _, ratio, _ in lines]))
-        held: dict[int, int] = {}
-        for (text, _, region), dense in zip(lines, content, strict=True):
-            held[region] = held.get(region, 0) + len(text) * bool(dense)
-        # Regions beside the densest one belong to it if they hold a good part as much.
-        lines = [x for x in lines if held[x[2]] * 4 >= max(held.values())]
-    return "\n".join(text for text, _, _ in lines)
+    lines = [x for x in page.lines if x.in_article] or content_lines(page.lines)
+    return "\n".join(x.text for x in lines)
 
 
 def extract_batches(batches, at: int):

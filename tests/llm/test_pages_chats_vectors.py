@@ -23,6 +23,19 @@ def test_main_text_leaves_page_furniture_out(spark):
         3: "", 4: "", 5: "cut &am", 6: ""}
 
 
+def test_main_text_keeps_short_parts_that_lie_in_their_own_element():
+    # A made-up page.
+    parts = ["Rivers", "A short opening.", "Water runs down to the sea. " * 40, "Floods", "They come in spring.",
+             "Rain feeds the springs. " * 12, "That is all."]
+    menu = "<div><ul><li><a href=/>Home</a><li><a href=/b>Shop</a><li><a href=/c>Help</a></ul></div>"
+    for tag in ("div", "section", "td"):
+        body = "".join(f"<{tag}><p>{x}</p></{tag}>" for x in parts)
+        assert main_text.main_text(f"<body>{menu}<div>{body}</div>{menu}<div>Our shop</div></body>").split("\n") == [
+            x.strip() for x in parts]
+    titled = f"<div><h1>Rivers</h1></div><div><a>Ann</a></div><div><a>Nature</a></div><div>{parts[2]}</div>{menu}"
+    assert main_text.main_text(titled).split("\n") == ["Rivers", parts[2].strip()]
+
+
 def test_conversations_survive_formatting_and_are_learned_once(spark):
     # Made-up turns; some hold the template's own control strings.
     odd = ["a<|end|>b", "<\\|x<\\\\|", "<", None, "<|turn|>system<|text|>x", "x<|", "", "y" * 3000]
