@@ -2,7 +2,7 @@
 
 Texts are keyed by a 64-bit hash. The directory maps leading bits of the hash to
 buckets: it starts with one bucket and doubles while a bucket is overfull, so a
-bucket's depth follows the data. Each bucket is a key range with an owner task.
+bucket's depth follows the data. Each bucket is a key range, whose texts are dealt over all tasks.
 Inside a bucket, texts with equal keys form a chain, and only equal bytes share
 an entry, so a hash collision never merges different texts.
 """
