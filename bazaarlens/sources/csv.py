@@ -46,27 +46,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the ``*.csv`` files directly inside ``folder``, sorted.
+def list_csv_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the tables directly inside ``folder``, sorted: files ``*.csv``, and folders so named that hold some.
 
     Listing goes through the file source (only the ``path`` column is read), so
     it works on any file system Spark can read.
     """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    base = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-               .option("recursiveFileLookup", "false").load(folder).select("path"))
-    return sorted(r.path for r in listing.collect())
+               .option("recursiveFileLookup", "true").load(folder).select("path"))
+    inside = [r.path[len(base) + 1:].split("/") for r in listing.collect()]
+    return sorted({f"{base}/{names[0]}" for names in inside if len(names) <= 2 and names[0].endswith(".csv")})
 
 
 def read_csv_dir(spark: SparkSession, folder: str,
                  schemas: dict[str, T.StructType] | None = None,
                  register: bool = True) -> dict[str, DataFrame]:
-    """Read every CSV file of ``folder`` as its own table, named after the file.
+    """Read every CSV file of ``folder``, or folder of such files, as its own table, named after it.
 
     Tables are not unioned. Each is registered as a temp view under its name.
     ``schemas`` may declare the types of some tables; the others are inferred.
     """
     out = {}
-    for path in list_csv_files(spark, folder):
+    for path in list_csv_tables(spark, folder):
         name = path.rsplit("/", 1)[-1][: -len(".csv")]
         df = read_csv(spark, path, (schemas or {}).get(name))
         if register:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.columns import parse_timestamp
 from bazaarlens.plans import marketplace
+from bazaarlens.sources.csv import read_csv_dir, write_csv
 from bazaarlens.sources.tables import load_tables
 from bazaarlens.streaming import jobs
 
@@ -49,3 +50,12 @@ def test_wide_table_leaves_the_callers_views_alone(spark, tiny_dir):
     spark.range(3).withColumn("mine", F.lit(1)).createOrReplaceTempView("customers")
     marketplace.wide_table(spark, tiny_dir)
     assert spark.table("customers").columns == ["id", "mine"]
+
+
+def test_csv_tables_may_be_files_or_folders_of_files(spark, tmp_path):
+    write_csv(spark.range(100).repartition(4), f"{tmp_path}/many.csv")
+    write_csv(spark.range(5), f"{tmp_path}/other/nested.csv")
+    (tmp_path / "one.csv").write_text("id\n1\n2\n")
+    tables = read_csv_dir(spark, str(tmp_path), register=False)
+    assert {name: df.count() for name, df in tables.items()} == {"many": 100, "one": 2}
+    assert len(tables["many"].inputFiles()) == 4
