@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.llm import (
     byte_bpe,
+    compression_quality,
     exact_dedup,
     license_scan,
     main_text,
@@ -22,6 +23,8 @@ from bazaarlens.sources.tables import table_path
 
 #: The score from which a document counts as toxic.
 TOXIC_FROM = 0.3
+#: The score from which a document counts as good.
+GOOD_FROM = 0.7
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +79,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document; a quarter of the labels is held out from training."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    model = compression_quality.train(docs, labels.where(~held_out))
+    return compression_quality.with_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
