@@ -9,6 +9,7 @@ from bazaarlens.llm import (
     byte_bpe,
     compression_quality,
     exact_dedup,
+    filter_audit,
     license_scan,
     main_text,
     ngram_join,
@@ -101,3 +102,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
     return license_scan.scan_licenses(documents(spark, tables_dir))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five usual text filters remove in every order, per language.
+
+    A: under 200 words; B: under half of the words distinct; C: over 3 % capitals; D: symbols
+    of markup or tables; E: the text of an earlier document. Documents labelled good or toxic
+    are counted where they are removed.
+    """
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).groupBy("doc_id").agg(
+        F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    docs = filter_audit.counts_and_copies(documents(spark, tables_dir).select("doc_id", "lang", "text"))
+    return filter_audit.filter_interactions(
+        docs.join(labels, "doc_id", "left"),
+        {"A": F.expr("n_words < 200"), "B": F.expr("100 * n_distinct_words < 50 * n_words"),
+         "C": F.expr("100 * n_capitals > 3 * n_code_points"), "D": F.expr("n_symbols > 0"), "E": F.col("is_copy")},
+        F.coalesce("lang", F.lit("")), {"good_lost": F.expr("quality = 1"), "toxic_lost": F.expr("toxic = 1")})
