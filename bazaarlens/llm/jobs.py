@@ -14,6 +14,7 @@ from bazaarlens.llm import (
     main_text,
     ngram_join,
     packing,
+    token_alignment,
     token_files,
     toxicity,
     vector_graph,
@@ -119,3 +120,8 @@ def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         {"A": F.expr("n_words < 200"), "B": F.expr("100 * n_distinct_words < 50 * n_words"),
          "C": F.expr("100 * n_capitals > 3 * n_code_points"), "D": F.expr("n_symbols > 0"), "E": F.col("is_copy")},
         F.coalesce("lang", F.lit("")), {"good_lost": F.expr("quality = 1"), "toxic_lost": F.expr("toxic = 1")})
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.align_tokenizers(documents(spark, tables_dir), tokenizer_json(), token_alignment.piece_model())
