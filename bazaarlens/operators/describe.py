@@ -8,28 +8,38 @@ set (quantiles, distinct and most frequent values) work on a long table of
 after the map-side combine.
 
 Exact quantiles avoid Spark's ``percentile`` aggregate, whose buffer holds every
-distinct value of a column in one task. Instead the distinct values of each
-column are cut into value-range buckets by approximate quantiles, counted per
-bucket, and numbered inside each bucket in parallel; the rows below a value are
-its bucket's offset plus its place in the bucket.
+distinct value of a column in one task. Instead the counts of value ranges tell which
+range holds a wanted rank, and only that range is looked at again, until few values
+are left to sort.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaarlens.operators.weights import WEIGHT, WeightedParts, plain_table
 from bazaarlens.schemas import is_numeric
+from bazaarlens.session import run_dir, stage
 
 QUARTILES = (0.25, 0.5, 0.75)
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if is_numeric(f.dataType)]
+def as_parts(table: DataFrame | WeightedParts) -> WeightedParts:
+    return table if isinstance(table, WeightedParts) else plain_table(table)
+
+
+def numeric_columns(table: DataFrame | WeightedParts) -> list[str]:
+    if isinstance(table, WeightedParts):
+        found = {c for part in table.parts for c in numeric_columns(part)}
+        return [c for c in table.columns if c in found]
+    return [f.name for f in table.schema.fields if is_numeric(f.dataType) and f.name != WEIGHT]
 
 
 def _is_float(dtype: T.DataType) -> bool:
@@ -71,27 +81,59 @@ def unpivot_stats(row: DataFrame, columns: Sequence[str], stats: Sequence[str])
     return row.select(F.inline(F.array(*per_column)))
 
 
+def _long(df: DataFrame, columns: Sequence[str], value) -> DataFrame:
+    """``(column_name, value)`` for every value present, with the row's weight if it has one."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), value(df, c).alias("value"))
+                      for c in columns])
+    weight = [WEIGHT] if WEIGHT in df.columns else []
+    return df.select(F.inline(pairs), *weight).filter(F.col("value").isNotNull())
+
+
 def long_numbers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``(column_name, value)`` for every non-missing numeric value, as double."""
-    columns = list(columns) if columns is not None else numeric_columns(df)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               present_number(df, c).alias("value")) for c in columns])
-    return (df.select(F.inline(pairs)).filter(F.col("value").isNotNull()))
+    return _long(df, numeric_columns(df) if columns is None else columns, present_number)
 
 
 def long_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``(column_name, value)`` for every non-missing value, shown as text."""
-    columns = list(columns) if columns is not None else df.columns
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               as_text(df, c).alias("value")) for c in columns])
-    return df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
+    return _long(df, [c for c in df.columns if c != WEIGHT] if columns is None else columns, as_text)
+
+
+def value_counts_long(long: DataFrame) -> DataFrame:
+    """Rows, or their summed weights, per distinct ``(column_name, value)``, as ``n``."""
+    n = F.sum(WEIGHT) if WEIGHT in long.columns else F.count(F.lit(1))
+    return long.groupBy("column_name", "value").agg(n.cast("bigint").alias("n"))
+
 
+def counted_values(table: WeightedParts, columns: Sequence[str], long=long_text) -> DataFrame:
+    """:func:`value_counts_long` over the parts that hold ``columns``, stored for several readers."""
+    found = [long(part, own) for part in table.parts if (own := [c for c in columns if c in part.columns])]
+    counts = value_counts_long(reduce(DataFrame.unionAll, found))
+    return stage(counts, f"{run_dir(counts.sparkSession, 'value_counts')}/counts")
 
-def value_counts_long(long: DataFrame, keys: Sequence[str] = ("column_name",),
-                      value: str = "value", weight: str | None = None) -> DataFrame:
-    """Rows (or summed ``weight``) per distinct ``(keys, value)``, as ``n``."""
-    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return long.groupBy(*keys, value).agg(n.cast("bigint").alias("n"))
+
+def as_numbers(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of value counts by text, those of numeric columns, by number."""
+    return counts.filter(F.col("column_name").isin(list(columns))).withColumn("value", F.col("value").cast("double"))
+
+
+def number_moments(counts: DataFrame) -> DataFrame:
+    """Per column of numeric value counts: count, zeros, negatives, sum, extremes and central moment sums.
+
+    Two passes over the distinct values, so that large offsets do not cancel.
+    """
+    v, n = F.col("value"), F.col("n")
+    totals = counts.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.sum(F.when(v == 0, n).otherwise(0)).alias("zero_count"),
+        F.sum(F.when(v < 0, n).otherwise(0)).alias("negative_count"), F.sum(v * n).alias("sum"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    # A constant column lies exactly on its mean.
+    mean = F.when(F.col("min") == F.col("max"), F.col("min")).otherwise(F.col("sum") / F.col("count"))
+    totals = totals.withColumn("mean", mean)
+    off = v - F.col("mean")
+    central = counts.join(F.broadcast(totals.select("column_name", "mean")), "column_name").groupBy(
+        "column_name").agg(*[F.sum(n * F.pow(off, F.lit(k))).alias(f"m{k}") for k in (2, 3, 4)])
+    return totals.join(central, "column_name")
 
 
 def cumulative_counts(counts: DataFrame, keys: Sequence[str] = ("column_name",),
@@ -123,37 +165,82 @@ def cumulative_counts(counts: DataFrame, keys: Sequence[str] = ("column_name",),
                   .drop("_b", "_in", "_off"))
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES,
-                    keys: Sequence[str] = ("column_name",), value: str = "value",
-                    prefix: str = "q") -> DataFrame:
-    """Quantiles per key group by linear interpolation at rank ``(count - 1) * p``.
+def values_at_ranks(counts: DataFrame, ranks: dict[str, set[int]],
+                    last_range: int = 100_000, buckets: int = 128) -> dict[tuple[str, int], float]:
+    """The value at each wanted 0-based rank of each column.
 
-    One row per key group with a value; columns ``{prefix}{round(100 p)}``.
+    ``counts`` has one row per ``column_name`` and distinct ``value`` with its count
+    ``n``. Each round cuts a column's open ranges into ``buckets``, counts them, and
+    keeps only those that hold a wanted rank. Values are sorted only in ranges of at
+    most ``last_range`` distinct values. Between rounds, the driver holds the ranges:
+    at most one for each rank, and ``buckets`` counts of each.
     """
-    keys = list(keys)
-    cum = cumulative_counts(value_counts_long(long, keys, value), keys, value)
-    totals = cum.groupBy(*keys).agg(F.sum("n").alias("_total"))
-    wanted = F.array(*[
-        F.struct(F.lit(float(p)).alias("p"),
-                 ((F.col("_total") - 1) * F.lit(float(p))).alias("pos"))
-        for p in probs
-    ])
-    targets = (totals.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.inline(wanted))
-                     .withColumn("_rank", F.explode(F.array_distinct(F.array(
-                         F.floor("pos"), F.ceil("pos"))))))
-    found = cum.join(
-        F.broadcast(targets),
-        [F.col(k) == F.col(f"_t_{k}") for k in keys]
-        + [F.col("below") <= F.col("_rank"), F.col("_rank") < F.col("below") + F.col("n")],
-    ).select(*keys, "p", "pos", "_rank", F.col(value).cast("double").alias("_v"))
-    per_p = found.groupBy(*keys, "p", "pos").agg(
-        F.min_by("_v", "_rank").alias("_lo"), F.max_by("_v", "_rank").alias("_hi"))
-    interpolated = per_p.withColumn(
-        "_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("pos") - F.floor("pos")))
-    return interpolated.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("p") == F.lit(float(p)), F.col("_q"))).alias(f"{prefix}{round(p * 100)}")
-        for p in probs
-    ])
+    spark = counts.sparkSession
+    found: dict[tuple[str, int], float] = {}
+    # A range has the values above low (None: no bound) up to high, and the rows below them.
+    ranges = [(name, None, None, 0, sorted(wanted)) for name, wanted in ranks.items() if wanted]
+    while ranges:
+        small = spark.createDataFrame(
+            [(i, *r[:4]) for i, r in enumerate(ranges)],
+            "range int, column_name string, low double, high double, below long")
+        inside = counts.join(F.broadcast(small), "column_name").filter(
+            (F.col("low").isNull() | (F.col("value") > F.col("low")))
+            & (F.col("high").isNull() | (F.col("value") <= F.col("high"))))
+        edges = inside.groupBy("range").agg(
+            F.count(F.lit(1)).alias("size"),
+            F.percentile_approx("value", [i / buckets for i in range(1, buckets)], 10000).alias("edges"))
+        sizes = {r["range"]: r["size"] for r in edges.select("range", "size").collect()}
+        done = [i for i in range(len(ranges)) if sizes.get(i, 0) <= last_range]
+        if done:
+            wanted = spark.createDataFrame([(i, rank) for i in done for rank in ranges[i][4]],
+                                           "range int, rank long")
+            before = Window.partitionBy("range").orderBy("value").rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)
+            placed = inside.filter(F.col("range").isin(done)).withColumn(
+                "upto", F.col("below") + F.sum("n").over(before))
+            hits = placed.join(F.broadcast(wanted), "range").filter(
+                (F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("n")))
+            found |= {(r["column_name"], r["rank"]): r["value"]
+                      for r in hits.select("column_name", "rank", "value").collect()}
+        cut = (inside.join(F.broadcast(edges.filter(F.col("size") > last_range)), "range")
+                     .groupBy("range", F.size(F.filter("edges", lambda e: e < F.col("value"))).alias("bucket"))
+                     .agg(F.sum("n").alias("n"), F.max("value").alias("top")))
+        narrower = []
+        if len(done) < len(ranges):
+            at: dict[int, tuple] = {}
+            for r in sorted(cut.collect(), key=lambda r: (r["range"], r["bucket"])):
+                name, low, _, below, wanted = ranges[r["range"]]
+                low, below = at.get(r["range"], (low, below))
+                held = [rank for rank in wanted if below <= rank < below + r["n"]]
+                if held:
+                    narrower.append((name, low, r["top"], below, held))
+                at[r["range"]] = r["top"], below + r["n"]
+        ranges = narrower
+    return found
+
+
+def exact_quantiles(counts: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """Quantiles per column by linear interpolation at rank ``(count - 1) * p``.
+
+    ``counts`` is as for :func:`values_at_ranks`. One row per column with a value;
+    columns ``q{round(100 p)}``.
+    """
+    totals = {r["column_name"]: r["n"] for r in
+              counts.groupBy("column_name").agg(F.sum("n").alias("n")).collect()}
+    places = {(name, p): (n - 1) * p for name, n in totals.items() for p in probs}
+    ranks: dict[str, set[int]] = {name: set() for name in totals}
+    for (name, _), place in places.items():
+        ranks[name] |= {math.floor(place), math.ceil(place)}
+    values = values_at_ranks(counts, ranks)
+
+    def at(name: str, p: float) -> float:
+        place = places[name, p]
+        low, high = values[name, math.floor(place)], values[name, math.ceil(place)]
+        return low + (high - low) * (place - math.floor(place))
+
+    return counts.sparkSession.createDataFrame(
+        [(name, *(at(name, p) for p in probs)) for name in totals],
+        ", ".join(["column_name string", *(f"q{round(p * 100)} double" for p in probs)]))
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -168,42 +255,48 @@ def table_shape(df: DataFrame) -> DataFrame:
                       F.lit(len(df.columns)).cast("int").alias("column_count")))
 
 
-def non_null_counts(df: DataFrame) -> DataFrame:
+def _rows_where(table: WeightedParts, condition) -> DataFrame:
+    """``(column_name, n)``: the rows where ``condition(part, column)`` holds."""
+    found = []
+    for part in table.parts:
+        own = [c for c in table.columns if c in part.columns]
+        row = part.agg(*[F.coalesce(F.sum(F.when(condition(part, c), F.col(WEIGHT))), F.lit(0)).alias(f"{c}__n")
+                         for c in own])
+        found.append(unpivot_stats(row, own, ["n"]))
+    return reduce(DataFrame.unionAll, found)
+
+
+def non_null_counts(table: DataFrame | WeightedParts) -> DataFrame:
     """Non-null values per column; empty strings count as present."""
-    row = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"{c}__n") for c in df.columns])
-    return unpivot_stats(row, df.columns, ["n"]).select(
+    return _rows_where(as_parts(table), lambda part, c: F.col(c).isNotNull()).select(
         "column_name", F.col("n").cast("bigint").alias("non_null_count"))
 
 
-def null_counts(df: DataFrame) -> DataFrame:
+def null_counts(table: DataFrame | WeightedParts) -> DataFrame:
     """Rows where each column is null, or NaN for floating-point columns."""
-    row = df.agg(*[F.count_if(missing(df, c)).alias(f"{c}__n") for c in df.columns])
-    return unpivot_stats(row, df.columns, ["n"]).select(
-        "column_name", F.col("n").cast("bigint").alias("null_count"))
+    table = as_parts(table)
+    return _rows_where(table, lambda part, c: ~missing(part, c)).select(
+        "column_name", (F.lit(table.rows) - F.col("n")).cast("bigint").alias("null_count"))
 
 
 _MOMENTS = ["count", "mean", "std", "min", "max"]
 
 
-def _numeric_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    aggs = []
-    for c in columns:
-        x = present_number(df, c)
-        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max")]
-    return unpivot_stats(df.agg(*aggs), columns, _MOMENTS)
+def _named(spark, columns: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame([(c,) for c in columns], "column_name string")
 
 
-def describe_numeric(df: DataFrame) -> DataFrame:
+def describe_numeric(table: DataFrame | WeightedParts) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per numeric column."""
-    columns = numeric_columns(df)
-    moments = _numeric_moments(df, columns)
-    quartiles = exact_quantiles(long_numbers(df, columns))
-    return (moments.join(quartiles, "column_name", "left")
-                   .select("column_name", F.col("count").cast("bigint"), "mean",
-                           F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-                           "min", "q25", "q50", "q75", "max"))
+    table = as_parts(table)
+    columns = numeric_columns(table)
+    counts = counted_values(table, columns, long_numbers)
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("m2") / (F.col("count") - 1)))
+    return (_named(counts.sparkSession, columns)
+            .join(F.broadcast(number_moments(counts)), "column_name", "left")
+            .join(F.broadcast(exact_quantiles(counts)), "column_name", "left")
+            .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
+                    std.alias("std"), "min", "q25", "q50", "q75", "max"))
 
 
 def approx_describe_numeric(df: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -228,26 +321,23 @@ def approx_describe_numeric(df: DataFrame, accuracy: int = 10000) -> DataFrame:
         "max")
 
 
-def describe_all(df: DataFrame) -> DataFrame:
+def describe_all(table: DataFrame | WeightedParts) -> DataFrame:
     """Every column: count; distinct, top value and its count for non-numeric
     columns; the :func:`describe_numeric` statistics for numeric ones.
 
     Top-value ties go to the smallest value text.
     """
-    numeric = numeric_columns(df)
-    others = [c for c in df.columns if c not in numeric]
-    counts = value_counts_long(long_text(df, others))
+    table = as_parts(table)
+    numeric = numeric_columns(table)
+    counts = counted_values(table, [c for c in table.columns if c not in numeric])
     text_stats = counts.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("count"),
         F.count(F.lit(1)).cast("bigint").alias("unique_count"),
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("_top"),
     ).select("column_name", "count", "unique_count",
              F.col("_top.value").alias("top_value"), (-F.col("_top.neg_n")).alias("top_freq"))
-    numbers = describe_numeric(df)
-    names = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("_pos"))
-                      for i, c in enumerate(df.columns)])
-    every = df.sparkSession.range(1).select(F.inline(names))
-    out = (every.join(F.broadcast(text_stats), "column_name", "left")
+    numbers = describe_numeric(table)
+    out = (_named(counts.sparkSession, table.columns).join(F.broadcast(text_stats), "column_name", "left")
                 .join(F.broadcast(numbers.withColumnRenamed("count", "_ncount")),
                       "column_name", "left"))
     return out.select(

@@ -32,6 +32,7 @@ holds whichever side's value is present.
 from __future__ import annotations
 
 from functools import reduce
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +41,32 @@ from bazaarlens.functions.columns import differs, hours_between
 from bazaarlens.schemas import WIDE, WIDE_COLUMNS
 
 
+COPIES = "_copies"
+
+
 def _conform(df: DataFrame) -> DataFrame:
-    """Add the wide columns ``df`` lacks as typed nulls and order them."""
+    """Add the wide columns ``df`` lacks as typed nulls and order them.
+
+    Where inputs count their copies (see :func:`without_copies`), the rows end with the
+    product of those counts, in column ``_copies``.
+    """
     have = set(df.columns)
+    copies = [F.coalesce(F.col(c), F.lit(1)) for c in df.columns if c.startswith(COPIES)]
     return df.select(*[
         F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
         for f in WIDE.fields
-    ])
+    ], *([reduce(mul, copies).alias(COPIES)] if copies else []))
+
+
+def without_copies(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each input table with its repeated rows once, and how often they occur.
+
+    Rows of the wide table repeat only because input rows do: joined from these
+    tables, it has each distinct row once, occurring as often as the product of its
+    input rows' counts says.
+    """
+    return {name: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(f"{COPIES}_{name}"))
+            for name, df in tables.items()}
 
 
 def order_rows(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,

@@ -23,10 +23,14 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     rows are counted map-side, so only one row per distinct value crosses the
     shuffle before the repeats are expanded again.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    return (counted.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))))
-                   .select(*cols))
+    return repeats_after_first(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")), "_n")
+
+
+def repeats_after_first(counted: DataFrame, count: str) -> DataFrame:
+    """Distinct rows with their ``count`` as the rows that repeat them: n - 1 rows for a count of n."""
+    return (counted.filter(F.col(count) > 1)
+                   .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col(count).cast("int"))))
+                   .drop(count, "_copy"))
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Exploration and profiling jobs: input checks, duplicates, summaries, profile.
 
-Jobs over the wide table read the seven input tables and build the wide
-table as a lazy plan. Jobs that read it several times (the profile, its
-alerts) store it once below the shared checkpoint folder and read the stored
+Statistics of single columns of the wide table come from the input tables, each
+row weighted by how often it recurs there, so the wide table is not built. Jobs
+that need its columns side by side build it as a lazy plan; those that read it
+several times store it once below the shared checkpoint folder and read the stored
 copy, so the joins run once and a lost executor does not replay them.
 """
 
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import describe, ordering, profile, quality
+from bazaarlens.operators import describe, fact, ordering, profile, quality
+from bazaarlens.operators.weights import WeightedParts, wide_parts
 from bazaarlens.plans.marketplace import WIDE_ORDER, wide_table
 from bazaarlens.schemas import TABLES, WIDE_COLUMNS, WIDE_INPUTS
 from bazaarlens.session import run_dir, stage
@@ -65,20 +67,31 @@ def first_review_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.first_per_key(reviews, "review_id", order)
 
 
+def _wide_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct row of the wide table, with how often it occurs there."""
+    return fact.wide_from_tables(fact.without_copies(
+        load_tables(spark, tables_dir, WIDE_INPUTS, register=False)))
+
+
 def wide_fact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_rows(wide_table(spark, tables_dir))
+    """Every repeat of a wide row after its first copy."""
+    return quality.repeats_after_first(_wide_with_copies(spark, tables_dir), fact.COPIES)
 
 
 def wide_fact_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.drop_duplicates(wide_table(spark, tables_dir))
+    return _wide_with_copies(spark, tables_dir).drop(fact.COPIES)
 
 
-def _stored_wide(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    return stage(wide_table(spark, tables_dir), f"{run_dir(spark, job)}/wide")
+def _wide_parts(spark: SparkSession, tables_dir: str, job: str, distinct: bool = False) -> WeightedParts:
+    """The wide table as weighted rows of its inputs, for statistics of single columns."""
+    tables = load_tables(spark, tables_dir, WIDE_INPUTS, register=False)
+    if distinct:
+        tables = {name: quality.drop_duplicates(df) for name, df in tables.items()}
+    return wide_parts(tables, run_dir(spark, job))
 
 
-def _stored_deduplicated(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    return stage(wide_fact_deduplicated(spark, tables_dir), f"{run_dir(spark, job)}/dedup")
+def _stored_wide(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    return stage(wide_table(spark, tables_dir), f"{run_dir(spark, job)}/wide")
 
 
 def wide_fact_head(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -97,19 +110,19 @@ def wide_fact_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_non_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.non_null_counts(wide_table(spark, tables_dir))
+    return describe.non_null_counts(_wide_parts(spark, tables_dir, "column_non_null_counts"))
 
 
 def column_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.null_counts(wide_fact_deduplicated(spark, tables_dir))
+    return describe.null_counts(_wide_parts(spark, tables_dir, "column_null_counts", distinct=True))
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.describe_numeric(_stored_deduplicated(spark, tables_dir, "describe_numeric"))
+    return describe.describe_numeric(_wide_parts(spark, tables_dir, "describe_numeric", distinct=True))
 
 
 def describe_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.describe_all(_stored_deduplicated(spark, tables_dir, "describe_all"))
+    return describe.describe_all(_wide_parts(spark, tables_dir, "describe_all", distinct=True))
 
 
 def approx_describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,15 +134,15 @@ def repurchase_after_negative(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profile_columns(_stored_wide(spark, tables_dir, "profile_columns"))
+    return profile.profile_columns(_wide_parts(spark, tables_dir, "profile_columns"))
 
 
 def profile_histograms(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
-    return profile.profile_histograms(_stored_wide(spark, tables_dir, "profile_histograms"), bins)
+    return profile.profile_histograms(_wide_parts(spark, tables_dir, "profile_histograms"), bins)
 
 
 def profile_top_values(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return profile.profile_top_values(_stored_wide(spark, tables_dir, "profile_top_values"), n)
+    return profile.profile_top_values(_wide_parts(spark, tables_dir, "profile_top_values"), n)
 
 
 def profile_missing_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,13 +168,15 @@ def profile_interactions(spark: SparkSession, tables_dir: str, x: str = "price",
         _stored_wide(spark, tables_dir, "profile_interactions"), x, y, bins)
 
 
-def _alerts(wide: DataFrame) -> DataFrame:
-    repeats = quality.duplicate_rows(wide).agg(F.count(F.lit(1)).alias("duplicates"))
-    return profile.profile_alerts(wide, profile.profile_columns(wide), repeats)
+def _alerts(spark: SparkSession, tables_dir: str, parts: WeightedParts, columns: DataFrame) -> DataFrame:
+    repeats = _wide_with_copies(spark, tables_dir).agg(
+        F.coalesce(F.sum(F.col(fact.COPIES) - 1), F.lit(0)).alias("duplicates"))
+    return profile.profile_alerts(parts.rows, columns, repeats)
 
 
 def profile_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _alerts(_stored_wide(spark, tables_dir, "profile_alerts"))
+    parts = _wide_parts(spark, tables_dir, "profile_alerts")
+    return _alerts(spark, tables_dir, parts, profile.profile_columns(parts))
 
 
 def approx_profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,15 +196,17 @@ def write_profile_tables(spark: SparkSession, tables_dir: str,
     """
     folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/marketplace_profile"
     wide = _stored_wide(spark, tables_dir, "write_profile_tables")
+    parts = _wide_parts(spark, tables_dir, "write_profile_tables")
+    columns = profile.profile_columns(parts)
     tables = {
-        "profile_columns": profile.profile_columns(wide),
-        "profile_histograms": profile.profile_histograms(wide),
-        "profile_top_values": profile.profile_top_values(wide),
+        "profile_columns": columns,
+        "profile_histograms": profile.profile_histograms(parts),
+        "profile_top_values": profile.profile_top_values(parts),
         "profile_missing_patterns": profile.profile_missing_patterns(wide),
         "profile_correlations": profile.profile_correlations(wide),
         "profile_rank_correlations": profile.profile_rank_correlations(wide),
         "profile_associations": profile.profile_associations(wide),
         "profile_interactions": profile.profile_interactions(wide),
-        "profile_alerts": _alerts(wide),
+        "profile_alerts": _alerts(spark, tables_dir, parts, columns),
     }
     return profile.write_profile(tables, folder)
