@@ -67,6 +67,32 @@ def document_terms(tokens: DataFrame, n_docs: int, suffixes: Sequence[str] = DEF
         "doc_id", "term", F.col("n").cast("bigint"))
 
 
+def telling_words(tokens: DataFrame, negative: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES,
+                  min_stem: int = 3, min_length: int = 3) -> DataFrame:
+    """How strongly each stemmed term sets negative documents apart from the others.
+
+    ``negative`` has ``doc_id`` and ``is_negative`` for every document. ``log_odds`` is above
+    0 where a term marks negative documents; ``evidence`` is the log-likelihood ratio against
+    the term having nothing to do with them. Repeats within a document don't count.
+    """
+    n_negative, n_other = negative.agg(F.count_if("is_negative"), F.count_if(~F.col("is_negative"))).first()
+    found = (tokens.select("doc_id", F.explode(F.array_distinct(F.transform("tokens", lambda t: stem(t, suffixes, min_stem)))).alias("term"))
+                   .filter(F.char_length("term") >= min_length).join(negative, "doc_id")
+                   .groupBy("term").agg(F.count_if("is_negative").alias("negative_docs"),
+                                        F.count_if(~F.col("is_negative")).alias("other_docs")))
+    a, b = F.col("negative_docs"), F.col("other_docs")
+    c, d, every = F.lit(n_negative) - a, F.lit(n_other) - b, float(n_negative + n_other)
+
+    def part(count: Column, of_kind: int, of_term: Column) -> Column:
+        return F.when(count > 0, count * F.ln(count * every / (F.lit(float(of_kind)) * of_term))).otherwise(0.0)
+
+    evidence = 2 * (part(a, n_negative, a + b) + part(b, n_other, a + b)
+                    + part(c, n_negative, c + d) + part(d, n_other, c + d))
+    return found.select("term", "negative_docs", "other_docs",
+                        F.ln((a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5))).alias("log_odds"),
+                        F.greatest(evidence, F.lit(0.0)).alias("evidence"))
+
+
 def document_lengths(dtm: DataFrame) -> DataFrame:
     return dtm.groupBy("doc_id").agg(F.sum("n").cast("bigint").alias("token_count"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaarlens.functions.text import lowercase, strip_digits, strip_punctuation
 from bazaarlens.operators import corpus, topics
@@ -44,6 +45,13 @@ def review_document_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _document_terms(spark, tables_dir, "review_document_terms")
 
 
+def negative_review_words(spark: SparkSession, tables_dir: str, max_score: int = 2) -> DataFrame:
+    """Words that set reviews with a score up to ``max_score`` apart from the others."""
+    documents = stage(review_corpus(spark, tables_dir), f"{run_dir(spark, 'negative_review_words')}/documents")
+    return corpus.telling_words(corpus.corpus_tokens(documents), documents.select(
+        "doc_id", (F.col("review_score") <= max_score).alias("is_negative")))
+
+
 def review_document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.document_lengths(_document_terms(spark, tables_dir, "review_document_lengths"))
 
