@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.token_ids import word_encoder
+from bazaarlens.llm.token_ids import MANY_WORDS, word_encoder
 from bazaarlens.session import stage
 
 #: Sequences in one Arrow batch: a random read maps at most one batch.
@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     def write(batches):
         task = TaskContext.get()
         name = f"part-{task.partitionId():08d}-{task.taskAttemptId()}.arrow"
-        encoder, out, sink = word_encoder(tokenizer), None, None
+        encoder, out, sink = word_encoder(tokenizer, MANY_WORDS), None, None
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0), batch.column(1), strict=True):

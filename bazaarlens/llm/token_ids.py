@@ -21,8 +21,9 @@ WORD = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W_]+(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)
 #: The vocabulary writes a byte that is no visible Latin-1 character as one from U+0100 on.
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_CHARACTERS = {b: chr(256 + i) for i, b in enumerate(HIDDEN)}
-#: Words in each of the two generations that a worker remembers, and the longest one kept.
-REMEMBERED_WORDS = 150_000
+#: Words in each of the two generations that a worker remembers, at about 100 bytes a word: by
+#: default, and in jobs that hold little else; and the longest word kept.
+REMEMBERED_WORDS, MANY_WORDS = 150_000, 500_000
 LONGEST_REMEMBERED = 48
 
 
@@ -40,13 +41,14 @@ class WordEncoder(dict):
     words that recur move over from there, so frequent ones are never lost.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.model = self.tokenizer.model
         self.older: dict[str, bytes] = {}
+        self.remembered = remembered
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
@@ -62,13 +64,13 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > self.remembered:
             self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, WORD.findall(text)))
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
     """One encoder for each tokenizer in a Python worker, kept between tasks."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, remembered)
