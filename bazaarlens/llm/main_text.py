@@ -1,17 +1,20 @@
 """The main text of web pages, without the page's furniture.
 
 The standard library's parser streams a page's tags and texts. Each block of text
-becomes a line with its number of characters for each tag in it. Menus, forms, notices
-and the like are left out by their element, role or class. A line counts as content
-where the ratios, smoothed over the lines around it, lie in the upper of two clusters.
-The main text reaches from the first such line to the last, and on to the next list of
-links on either side. Where a page says itself which element is its article, that is
-the main text.
+becomes a line with its number of characters for each tag in it. Menus, footers and the
+like are left out by their element. Forms, and parts whose role or class names a notice,
+an advert or comments, are left out too, unless most of the page's text is in them: then
+they only frame the page. A line counts as content where the ratios, smoothed
+over the lines around it, lie in the upper of two clusters. The main text reaches from the
+first such line to the last, and on to the next list of links on either side. If most of
+the content lies in one element that the page marks as its article, that element's lines
+are the main text; if most lies outside such elements, they are teasers and left out.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import partial
 from html.parser import HTMLParser
 from itertools import groupby
@@ -28,11 +31,11 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main"
                    " menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements without main text, wherever they stand.
-LEFT_OUT = frozenset("head title script style noscript template nav footer aside form button select textarea"
+LEFT_OUT = frozenset("head title script style noscript template nav footer aside button select textarea"
                      " dialog menu iframe object svg canvas audio video".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog menu"
                   " menubar toolbar".split())
-#: Words in a class or id that name such parts.
+#: Words in a class or id that hint at such parts.
 NAMES = frozenset("ad ads adsense advert advertisement adverts advertising sponsor sponsored promo promotion"
                   " banner cookie cookies consent gdpr notice notices alert popup modal overlay newsletter"
                   " subscribe subscription signup login sidebar menu nav navbar navigation breadcrumb breadcrumbs"
@@ -40,6 +43,8 @@ NAMES = frozenset("ad ads adsense advert advertisement adverts advertising spons
                   " recommended widget toolbar pagination pager".split())
 #: Lines over which ratios are smoothed, as the deviation of a Gaussian.
 SPREAD = 1.0
+#: Characters from which a line is running text, and the share of a page's text that no mere part of it holds.
+RUNNING, FRAME = 60, 0.75
 
 
 class Line(NamedTuple):
@@ -47,7 +52,15 @@ class Line(NamedTuple):
     ratio: float  # characters for each tag
     links: int  # if most of the text is in links, their number
     title: bool
-    in_article: bool
+    article: int  # the outermost article element around it; 0: none
+    hinted: tuple[int, ...]  # the elements around it that hint at a part without main text
+
+
+class Element(NamedTuple):
+    tag: str
+    left_out: bool
+    article: int
+    hinted: tuple[int, ...]
 
 
 class PageLines(HTMLParser):
@@ -55,50 +68,54 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # element, whether it is left out, whether in an article
+        self.open = [Element("", False, 0, ())]
         self.lines: list[Line] = []
+        self.elements = 0
         self.tags, self.links, self.linked, self.parts = 0, 0, 0, []
 
-    def left_out(self, tag: str, attributes) -> bool:
+    def element(self, tag: str, attributes) -> Element:
+        above = self.open[-1]
+        self.elements += 1
         values = {k: (v or "").lower() for k, v in attributes}
         named = re.split(r"[^a-z]+", f"{values.get('class', '')} {values.get('id', '')}")
-        in_article = bool(self.open) and self.open[-1][2]
-        return (tag in LEFT_OUT or tag == "header" and not in_article or "hidden" in values
-                or values.get("role") in ROLES or tag not in ("html", "body") and not NAMES.isdisjoint(named))
+        out = tag in LEFT_OUT or tag == "header" and not above.article or "hidden" in values
+        hint = tag == "form" or values.get("role") in ROLES or not NAMES.isdisjoint(named)
+        return Element(tag, above.left_out or out,
+                       above.article or (self.elements if tag in ("article", "main") else 0),
+                       (*above.hinted, self.elements) if hint and tag not in ("html", "body") else above.hinted)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.lines.append(Line(text, len(text) / (1 + self.tags), max(1, self.links) * (2 * self.linked > len(text)),
-                                   any(tag == "h1" for tag, _, _ in self.open), bool(self.open) and self.open[-1][2]))
+                                   any(x.tag == "h1" for x in self.open), self.open[-1].article, self.open[-1].hinted))
         self.tags, self.links, self.linked, self.parts = 0, 0, 0, []
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
-            if self.open and self.open[-1][0] == "p":
+            if self.open[-1].tag == "p":
                 self.open.pop()  # a paragraph ends where the next block starts
         self.tags += 1
         self.links += tag == "a"
         if tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
-            above = self.open[-1] if self.open else ("", False, False)
-            self.open.append((tag, above[1] or self.left_out(tag, attrs), above[2] or tag in ("article", "main")))
+            self.open.append(self.element(tag, attrs))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][1]):
+        if not self.open[-1].left_out:
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if any(x.tag == "a" for x in self.open):
                 self.linked += len(data.strip())
 
 
@@ -135,14 +152,36 @@ def content_lines(lines: list[Line]) -> list[Line]:
     return [x for i, x in enumerate(lines) if first <= i <= last or x.title]
 
 
+def without_parts(lines: list[Line]) -> list[Line]:
+    """The lines outside the elements that hint at a part without main text, and inside those that frame the page."""
+    size, running = Counter(), set()
+    for line in lines:
+        if not line.links:
+            size.update(dict.fromkeys((0, *line.hinted), len(line.text)))
+            running.update(line.hinted if len(line.text) >= RUNNING else ())
+    frames = {x for x in running if size[x] >= FRAME * size[0]}
+    return [x for x in lines if frames.issuperset(x.hinted)]
+
+
+def article_lines(content: list[Line], lines: list[Line]) -> list[Line]:
+    """All lines of the article element that holds most of the content, or the content around such elements."""
+    size = Counter()
+    for line in content:
+        size[line.article] += len(line.text)
+    article, most = max(size.items(), key=lambda x: x[1], default=(0, 0))
+    if 2 * most <= size.total():
+        return content
+    return [x for x in (lines if article else content) if x.article == article]
+
+
 def main_text(html: str | None) -> str:
     """The main text, one line for each block; empty if there is none."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x.in_article] or content_lines(page.lines)
-    return "\n".join(x.text for x in lines)
+    lines = without_parts(page.lines)
+    return "\n".join(x.text for x in article_lines(content_lines(lines), lines))
 
 
 def extract_batches(batches, at: int):

@@ -36,6 +36,20 @@ def test_main_text_keeps_short_parts_that_lie_in_their_own_element():
     assert main_text.main_text(titled).split("\n") == ["Rivers", parts[2].strip()]
 
 
+def test_names_forms_and_article_elements_are_only_hints():
+    # Made-up pages.
+    parts = ["A long paragraph about rivers that run down to the sea and carry sand, silt and stones.",
+             "Another long paragraph about floods that come in spring when the snow melts in the hills."]
+    body = "".join(f"<p>{x}</p>" for x in parts)
+    for page in (f"<body><article class='post has-sidebar'>{body}</article>", f"<article id=comment-on-rivers>{body}</article>",
+                 f"<form id=aspnetForm><nav>Home</nav>{body}</form>",
+                 f"<div>{body}</div><article><a href=/>Lakes</a><p>Also of interest</p></article>",
+                 f"<article>{body}<div class=comments><p>{'I live near one of them. ' * 2}</p></div></article>",
+                 f"<form class=newsletter><p>Subscribe</p></form><div>{body}</div>"):
+        assert main_text.main_text(page).split("\n") == parts
+    assert main_text.main_text("<form>Your name</form>") == ""
+
+
 def test_conversations_survive_formatting_and_are_learned_once(spark):
     # Made-up turns; some hold the template's own control strings.
     odd = ["a<|end|>b", "<\\|x<\\\\|", "<", None, "<|turn|>system<|text|>x", "x<|", "", "y" * 3000]
