@@ -23,7 +23,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Elements that never close, and those that start a new line of text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
