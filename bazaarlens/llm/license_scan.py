@@ -8,71 +8,148 @@ their sentences, so a full licence text is not reported as a shorter one too.
 
 from __future__ import annotations
 
-from itertools import chain
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence sentences by number, in the normalised form: lower case, words and digits only.
-SENTENCES = {
-    1: "licensed under the apache license version 2 0",
-    2: "licensed under the apache license version 2 0 the license",
-    3: "you may not use this file except in compliance with the license",
-    4: "you may obtain a copy of the license at http www apache org licenses license 2 0",
-    5: "released under the mit license",
-    6: "licensed under the mit license",
-    7: "permission is hereby granted free of charge to any person obtaining a copy of this software"
-       " and associated documentation files the software to deal in the software without restriction"
-       " including without limitation the rights to use copy modify merge publish distribute sublicense"
-       " and or sell copies of the software and to permit persons to whom the software is furnished to do so"
-       " subject to the following conditions",
-    8: "the above copyright notice and this permission notice shall be included in all copies or substantial"
-       " portions of the software",
-    9: "this work is licensed under the gnu general public license version 3",
-    10: "this program is free software you can redistribute it and or modify it under the terms of the gnu"
-        " general public license as published by the free software foundation either version 3 of the license"
-        " or at your option any later version",
-    11: "this program is free software you can redistribute it and or modify it under the terms of the gnu"
-        " general public license as published by the free software foundation either version 2 of the license"
-        " or at your option any later version",
-    12: "licensed under cc by nc 4 0",
-    13: "licensed under cc by 4 0",
-    14: "licensed under cc by sa 4 0",
-    15: "this work is licensed under a creative commons attribution 4 0 international license",
-    16: "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    17: "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
-    18: "all rights reserved",
-    19: "redistribution and use in source and binary forms with or without modification are permitted provided"
-        " that the following conditions are met",
-    20: "redistributions of source code must retain the above copyright notice this list of conditions and the"
-        " following disclaimer",
-    21: "redistributions in binary form must reproduce the above copyright notice this list of conditions and"
-        " the following disclaimer in the documentation and or other materials provided with the distribution",
-    22: "neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
-        " promote products derived from this software without specific prior written permission",
-    23: "this source code form is subject to the terms of the mozilla public license v 2 0",
-    24: "this is free and unencumbered software released into the public domain",
-    # The usual notices name the program before a colon or semicolon, which ends a sentence.
-    25: "you can redistribute it and or modify it under the terms of the gnu general public license as published"
-        " by the free software foundation either version 3 of the license or at your option any later version",
-    26: "you can redistribute it and or modify it under the terms of the gnu general public license as published"
-        " by the free software foundation either version 2 of the license or at your option any later version",
-    27: "you may obtain a copy of the license at",
-    28: "you can redistribute it and or modify it under the terms of the gnu general public license as published"
-        " by the free software foundation",
-    29: "either version 2 of the license or at your option any later version",
-    30: "either version 3 of the license or at your option any later version",
+#: Names that people give licences in "licensed under ...", by SPDX identifier. All known sentences
+#: are in normalised form: lower case, words and digits only.
+NAMES = {
+    "MIT": ["mit license", "mit", "mit open source license", "expat license"],
+    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache license v2 0", "apache 2 0 license",
+                   "apache 2 0", "apache 2 license", "apache software license version 2 0"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license"],
+    "ISC": ["isc license"],
+    "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0", "mozilla public license v 2 0"],
+    "EPL-1.0": ["eclipse public license v1 0", "eclipse public license 1 0"],
+    "EPL-2.0": ["eclipse public license v2 0", "eclipse public license 2 0", "eclipse public license v 2 0"],
+    "EUPL-1.2": ["european union public license 1 2", "eupl version 1 2", "eupl 1 2"],
+    "BSL-1.0": ["boost software license version 1 0", "boost software license 1 0", "boost software license"],
+    "OFL-1.1": ["sil open font license version 1 1", "sil open font license 1 1"],
+    "Artistic-2.0": ["artistic license 2 0", "artistic license version 2 0"],
+    "Zlib": ["zlib license"],
+    "0BSD": ["0bsd license", "zero clause bsd license"],
+    "Unlicense": ["unlicense"],
+    "CC0-1.0": ["cc0 1 0", "cc0 1 0 universal license", "creative commons zero v1 0 universal"],
 }
-#: Runs of sentences and the SPDX identifier that each states; earlier rules go first.
-RULES = [
-    ((19, 20, 21, 22), "BSD-3-Clause"), ((19, 20, 21), "BSD-2-Clause"), ((2, 3, 4), "Apache-2.0"),
-    ((2, 3, 27), "Apache-2.0"), ((2, 3), "Apache-2.0"), ((7, 8), "MIT"), ((1,), "Apache-2.0"), ((2,), "Apache-2.0"), ((5,), "MIT"),
-    ((6,), "MIT"), ((7,), "MIT"), ((9,), "GPL-3.0-only"), ((10,), "GPL-3.0-or-later"),
-    ((11,), "GPL-2.0-or-later"), ((12,), "CC-BY-NC-4.0"), ((13,), "CC-BY-4.0"), ((14,), "CC-BY-SA-4.0"),
-    ((15,), "CC-BY-4.0"), ((16,), "CC-BY-SA-4.0"), ((17,), "CC-BY-NC-4.0"), ((23,), "MPL-2.0"),
-    ((25,), "GPL-3.0-or-later"), ((26,), "GPL-2.0-or-later"),
-    ((28, 29), "GPL-2.0-or-later"), ((28, 30), "GPL-3.0-or-later"), ((24,), "Unlicense"), ((18,), "LicenseRef-all-rights-reserved"),
+#: The GNU licences, their versions, and the Creative Commons terms with their words.
+GNU = {"GPL": ("general", ["2.0", "3.0"]), "LGPL": ("lesser general", ["2.1", "3.0"]), "AGPL": ("affero general", ["3.0"])}
+CC_TERMS = {"BY": "attribution", "BY-SA": "attribution sharealike", "BY-ND": "attribution noderivatives",
+            "BY-NC": "attribution noncommercial", "BY-NC-SA": "attribution noncommercial sharealike",
+            "BY-NC-ND": "attribution noncommercial noderivatives"}
+#: Sentences of licence texts and notices, by the short names that the rules use.
+QUOTED = {
+    "reserved": "all rights reserved",
+    "apache use": "you may not use this file except in compliance with the license",
+    "apache copy": "you may obtain a copy of the license at",
+    "apache address": "you may obtain a copy of the license at http www apache org licenses license 2 0",
+    "mit grant": "permission is hereby granted free of charge to any person obtaining a copy of this software"
+                 " and associated documentation files the software to deal in the software without restriction"
+                 " including without limitation the rights to use copy modify merge publish distribute sublicense"
+                 " and or sell copies of the software and to permit persons to whom the software is furnished to do so"
+                 " subject to the following conditions",
+    "mit notice": "the above copyright notice and this permission notice shall be included in all copies or"
+                  " substantial portions of the software",
+    "bsd grant": "redistribution and use in source and binary forms with or without modification are permitted"
+                 " provided that the following conditions are met",
+    "bsd source": "redistributions of source code must retain the above copyright notice this list of conditions and"
+                  " the following disclaimer",
+    "bsd binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions"
+                  " and the following disclaimer in the documentation and or other materials provided with the"
+                  " distribution",
+    "bsd names": "nor the names of its contributors may be used to endorse or promote products derived from this"
+                 " software without specific prior written permission",
+    "isc grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is"
+                 " hereby granted provided that the above copyright notice and this permission notice appear in all"
+                 " copies",
+    "0bsd grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is"
+                  " hereby granted",
+    "zlib grant": "permission is granted to anyone to use this software for any purpose including commercial"
+                  " applications and to alter it and redistribute it freely subject to the following restrictions",
+    "mpl notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+}
+#: Runs of quoted sentences and the licence that each states; earlier rules go first.
+TEXTS = [
+    (["bsd grant", "bsd source", "bsd binary", "bsd names"], "BSD-3-Clause"),
+    (["bsd grant", "bsd source", "bsd binary"], "BSD-2-Clause"),
+    (["licensed Apache-2.0", "apache use", "apache address"], "Apache-2.0"),
+    (["licensed Apache-2.0", "apache use", "apache copy"], "Apache-2.0"),
+    (["licensed Apache-2.0", "apache use"], "Apache-2.0"),
+    (["mit grant", "mit notice"], "MIT"), (["mit grant"], "MIT"), (["isc grant"], "ISC"), (["0bsd grant"], "0BSD"),
+    (["zlib grant"], "Zlib"), (["mpl notice"], "MPL-2.0"), (["unlicense"], "Unlicense"),
+]
+
+
+def licence_names() -> dict[str, list[str]]:
+    """Every licence with its names, those of the GNU and Creative Commons families spelled out."""
+    found = {name: list(names) for name, names in NAMES.items()}
+    for short, (words, versions) in GNU.items():
+        for version in versions:
+            number = version.removesuffix(".0").replace(".", " ")
+            exact = [f"{gnu}{kind} {mark}{n}" for gnu in ("gnu ", "") for kind in (f"{words} public license", short.lower())
+                     for mark in ("", "v", "version ") for n in {number, version.replace(".", " ")}]
+            exact += [f"{short.lower()}v{number}", f"gnu {short.lower()}v{number}"]
+            found[f"{short}-{version}-only"] = exact + [f"{short.lower()} {version.replace('.', ' ')} only"]
+            found[f"{short}-{version}-or-later"] = [
+                f"{name} {later}" for name in exact for later in ("or later", "or any later version")]
+    for terms, words in CC_TERMS.items():
+        for version, scope in (("3.0", "unported"), ("4.0", "international")):
+            number = version.replace(".", " ")
+            found[f"CC-{terms}-{version}"] = [
+                f"cc {terms.lower().replace('-', ' ')} {number}", f"creative commons {words} {number} {scope} license",
+                f"creative commons {words} {number} license"]
+    return found
+
+
+def known_sentences() -> tuple[dict[str, str], list[tuple[list[str], str]]]:
+    """Known sentences with their identifiers, and the rules over runs of identifiers."""
+    known = {text: name for name, text in QUOTED.items()}
+    known[QUOTED["isc grant"].replace("and or distribute", "and distribute")] = "isc grant"
+    rules = list(TEXTS)
+    for short, (words, versions) in GNU.items():
+        terms = (f"you can redistribute it and or modify it under the terms of the gnu {words} public license as"
+                 " published by the free software foundation")
+        known[terms] = f"{short} terms"
+        for version in versions:
+            number = version.removesuffix(".0").replace(".", " ")
+            for later, end in (("or-later", f"either version {number} of the license or at your option any later version"),
+                               ("only", f"version {number} of the license")):
+                # The version follows after a comma, or after a semicolon as a sentence of its own.
+                known[end] = f"version {version} {later}"
+                known[f"{terms} {end}"] = f"{short} {version} {later}"
+                rules += [([f"{short} {version} {later}"], f"{short}-{version}-{later}"),
+                          ([f"{short} terms", f"version {version} {later}"], f"{short}-{version}-{later}")]
+    # A licence text uses up the "all rights reserved" of the copyright line above it.
+    rules = [(["reserved", *run], name) for run, name in rules] + rules
+    for name, said in licence_names().items():
+        spdx = " ".join(name.lower().replace("-", " ").replace(".", " ").split())
+        known |= {f"licensed under {n}": f"licensed {name}" for n in [*said, spdx]}
+        rules.append(([f"licensed {name}"], name))
+    return known, [*rules, (["reserved"], "LicenseRef-all-rights-reserved")]
+
+
+KNOWN, NAMED_RULES = known_sentences()
+#: The number of each identifier, one wording of each sentence by number, and the rules over numbers.
+NUMBERS = {name: i for i, name in enumerate(dict.fromkeys(KNOWN.values()), 1)}
+SENTENCES = {NUMBERS[name]: text for text, name in reversed(KNOWN.items())}
+RULES = [(tuple(NUMBERS[part] for part in run), name) for run, name in NAMED_RULES]
+#: Wordings that differ from text to text, and what stands for them in known sentences.
+WORDINGS = [
+    (r"\blicence", "license"),
+    (r"^(?:this (?:program|library|software) is free software )(?=you can redistribute it)", ""),
+    (r"^(?:neither the names? of .{1,200} )?nor (?:the )?names of (?:its|their|the|any) contributors may be used",
+     "nor the names of its contributors may be used"),
+    (r"^(?:(?:.{1,80} )?(?:is|are) (?:also |made )?)?(?:licensed|released|distributed|available"
+     r"|published|provided) under (?:the )?(?:terms (?:and conditions )?of (?:the )?|an? )?", "licensed under "),
+    (r"^(licensed under .*?) (?:the license|see .*|which is available at .*)$", "$1"),
 ]
+#: Known sentences hold one of these words, in any wording.
+HINT = r"licen[sc]e|\bunder\b|permission|permitted|redistribut|reserved|public domain"
+#: An SPDX line names one licence or two.
+SPDX_TWO = r"SPDX-License-Identifier:[ \t]*\(?([^\s()]+) (?:OR|AND) ([^\s()]+)\)?"
 #: A sentence ends at a line without words, or at . : ; ! ? before white space, but not after "v." for version.
 SENTENCE_END = r"(?<!\b[vV])[.:;!?]+\s+|\n(?:[^\p{L}\p{N}\n]*\n)+|[.:;!?]+$"
 #: What may start an item of a list, but also a wrapped line or one of a comment in source code.
@@ -81,18 +158,24 @@ LIST_MARK = r"\n\s*(?=[*\-0-9(])"
 
 def sentence_numbers(text: Column) -> Column:
     """The numbers of the known sentences of a text, in order."""
-    known = F.create_map(*(F.lit(x) for x in chain(*((s, n) for n, s in SENTENCES.items()))))
+    known = F.from_json(F.lit(json.dumps({text: NUMBERS[name] for text, name in KNOWN.items()})), "map<string,int>")
 
     def number(sentence: Column) -> Column:
         words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-        return F.try_element_at(known, words)
+        for wording, common in WORDINGS:
+            words = F.regexp_replace(words, wording, common)
+        # Few sentences hold one of these words, and the others need no search.
+        return F.when(F.lower(sentence).rlike(HINT), F.try_element_at(known, words))
 
     def cut_unknown(sentences: Column, at: str) -> Column:
         return F.flatten(F.transform(sentences, lambda s: F.when(
             number(s).isNull() & s.contains("\n"), F.split(s, at)).otherwise(F.array(s))))
 
     # A licence sentence that is wrapped over lines, or follows other lines, is found either way.
-    sentences = F.split(F.coalesce(text, F.lit("")), SENTENCE_END)
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), SPDX_TWO, "\n\nlicensed under $1\n\nlicensed under $2\n\n")
+    text = F.regexp_replace(text, r"SPDX-License-Identifier:[ \t]*", "\n\nlicensed under ")
+    text = F.regexp_replace(text, r"(licensed under [AL]?GPL-\d\.\d)\+", "$1-or-later")
+    sentences = F.split(text, SENTENCE_END)
     lines = cut_unknown(cut_unknown(sentences, LIST_MARK), "\n")
     return F.filter(F.transform(lines, number), lambda n: n.isNotNull())
 
