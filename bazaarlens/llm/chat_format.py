@@ -2,7 +2,8 @@
 
 A conversation is cut between turns: running sums of the turns' tokens tell where a
 window is full. Every window starts with the conversation's system turn, if it has
-one, and repeats the last turns before it as far as a part of the budget allows.
+one of moderate length, and repeats the last turns before it as far as a part of the
+budget allows.
 Repeated turns are context only: the loss mask covers each assistant text once.
 
 A turn is written ``<|turn|>role<|text|>text<|end|>``. Inside roles and texts, ``<|``
@@ -35,6 +36,8 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     ``text``). A token is taken as ``chars_per_token`` characters of the formatted text;
     ``history`` of the ``budget`` is kept for repeated turns, at most ``history_turns`` of
     them. A turn that is longer than the budget has a window of its own and stays whole.
+    A system turn is repeated if it leaves at least half of the other tokens to new turns;
+    a longer one stands in the first window only.
 
     Turns go by number, then role, then text; repeated rows are turns too. A null role
     or text counts as empty, other columns are not read, and an empty table gives an
@@ -54,7 +57,7 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     whole = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     first = F.get("turns", F.lit(0))
-    kept = F.coalesce(first["system"], F.lit(False)).cast("int")
+    kept = F.coalesce(first["system"] & (first["tokens"] <= (budget - history) // 2), F.lit(False)).cast("int")
     room = F.lit(budget - history) - kept * first["tokens"]
 
     def fill(state: Column, turn: Column) -> Column:

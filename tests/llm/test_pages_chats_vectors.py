@@ -67,6 +67,16 @@ def test_conversations_survive_formatting_and_are_learned_once(spark):
     assert chat_format.format_conversations(turns.where("false")).count() == 0
 
 
+def test_a_long_system_turn_is_not_repeated(spark):
+    # Made-up turns: with 8,000 characters of instructions, and 100 short ones after them.
+    rows = [(1, 0, "system", "s" * 8000)] + [(1, i, "assistant" if i % 2 == 0 else "user", f"turn {i}") for i in range(1, 101)]
+    windows = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    texts = [r.text for r in windows.orderBy("window").collect()]
+    assert len(texts) < 5 and sum(map(len, texts)) < 16_000
+    read = chat_format.read_conversations(windows).first()
+    assert [t.text for t in read.turns] == [text for *_, text in rows]
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = np.random.default_rng(1)
 
