@@ -192,7 +192,8 @@ def write_profile_tables(spark: SparkSession, tables_dir: str,
     """Write every profile section as its own table below ``folder``.
 
     Without ``folder`` the tables go to ``marketplace_profile`` in the session's
-    warehouse. Rerunning replaces the tables of the run before.
+    warehouse. A finished rerun takes the place of the run before; ``profile.read_profile``
+    reads the tables of the last one.
     """
     folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/marketplace_profile"
     wide = _stored_wide(spark, tables_dir, "write_profile_tables")
