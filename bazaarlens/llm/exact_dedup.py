@@ -2,9 +2,12 @@
 
 Texts are keyed by a 64-bit hash. The directory maps leading bits of the hash to
 buckets: it starts with one bucket and doubles while a bucket is overfull, so a
-bucket's depth follows the data. Each bucket is a key range, whose texts are dealt over all tasks.
-Inside a bucket, texts with equal keys form a chain, and only equal bytes share
-an entry, so a hash collision never merges different texts.
+bucket's depth follows the data. Each bucket is a key range that one task owns: it
+gets all texts of the range and no others. There, texts with equal keys form a chain,
+and only equal bytes share an entry, so a hash collision never merges different texts.
+
+A bucket that stays overfull, as when one text fills a third of the table, is cut into
+parts with a task each, and what the parts found is added up by checksum.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.session import run_dir
+from bazaarlens.session import run_dir, stage
 
 #: Leading bits of the key that the directory may use: at most 2**16 entries.
 DIRECTORY_BITS = 16
+#: Index entries of frequent texts that every task may hold.
+HELD = 10_000
 
 
 def normalised(text: Column) -> Column:
@@ -49,8 +54,31 @@ def directory_of(counts: dict[int, int], capacity: int, bits: int = DIRECTORY_BI
     return directory
 
 
+def owners(counts: dict[int, int], capacity: int, bits: int = DIRECTORY_BITS) -> list[tuple[int, int]]:
+    """For each entry of the directory its bucket, and the parts that the bucket's rows are cut into."""
+    directory = directory_of(counts, capacity, bits)
+    shift = bits - (len(directory).bit_length() - 1)
+    rows: dict[int, int] = {}
+    for prefix, n in counts.items():
+        bucket = directory[prefix >> shift]
+        rows[bucket] = rows.get(bucket, 0) + n
+    return [(bucket, max(1, -(-rows.get(bucket, 0) // capacity))) for bucket in directory]
+
+
+def dealt_to_owners(texts: DataFrame, directory: list[tuple[int, int]]) -> DataFrame:
+    """``texts`` with ``bucket`` and ``part``, each pair in one task."""
+    depth = len(directory).bit_length() - 1
+    slot = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int")
+    entry = F.get(F.from_json(F.lit(json.dumps(directory)), "array<array<long>>"),
+                  F.shiftright(slot, DIRECTORY_BITS - depth))
+    return (texts.withColumn("_entry", entry)
+            .select("*", F.get("_entry", F.lit(0)).alias("bucket"),
+                    F.pmod(F.xxhash64("id"), F.get("_entry", F.lit(1))).alias("part"))
+            .drop("_entry").repartition("bucket", "part"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     capacity: int = 100_000, key: Callable[[Column], Column] = F.xxhash64,
+                     capacity: int = 10_000, key: Callable[[Column], Column] = F.xxhash64,
                      folder: str | None = None) -> DataFrame:
     """One row for each row of ``docs`` with the smallest id that has the same text.
 
@@ -59,31 +87,30 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     bytes. Rows with a repeated id count as copies and are ``kept`` together. An
     empty table gives an empty result; other columns are not read.
 
-    Copies are combined before the shuffle, so a text that holds a third of all
-    rows sends one row from each task. The index files (in ``folder``, or a new
-    folder of the session's shared one) hold one entry for each distinct text.
+    A task gets about ``capacity`` rows at a time, however often a text recurs. The index
+    files (in ``folder``, or a new folder of the session's shared one) hold one entry for
+    each distinct text. Rows find their entry by a join; entries of the most frequent texts,
+    at most :data:`HELD` of them, are sent to every task instead.
     """
     spark = docs.sparkSession
     folder = folder or run_dir(spark, "text_index")
-    prefix = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int")
     texts = (docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
              .withColumn("key", key(F.col("text"))))
+    digest = F.sha2("text", 256).alias("text_sha256")
 
+    prefix = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int")
     counts = {r["prefix"]: r["n"] for r in
               texts.groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    directory = directory_of(counts, capacity)
-    depth = len(directory).bit_length() - 1
-    bucket = F.get(F.from_json(F.lit(json.dumps(directory)), "array<long>"),
-                   F.shiftright(prefix, DIRECTORY_BITS - depth))
 
     # Grouping by the text itself compares bytes among the texts of one key.
-    (texts.groupBy(bucket.alias("bucket"), "key", "text")
-     .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-     .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-     .write.parquet(folder))
-    index = spark.read.parquet(folder)
-
-    rows = texts.select("id", bucket.alias("bucket"), "key", F.sha2("text", 256).alias("text_sha256"))
-    return rows.join(index, ["bucket", "key", "text_sha256"]).select(
-        F.col("id").alias(id_col), "keep_id", "group_size",
-        (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    found = (dealt_to_owners(texts, owners(counts, capacity)).groupBy("bucket", "part", "key", "text")
+             .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    index = stage(found.select("key", digest, "keep_id", "group_size").groupBy("key", "text_sha256").agg(
+        F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")), f"{folder}/index")
+
+    rows = stage(texts.select("id", "key", digest), f"{folder}/rows")
+    frequent = F.col("group_size") > max(capacity, sum(counts.values()) // HELD)
+    held, by = F.broadcast(index.where(frequent)), ["key", "text_sha256"]
+    joined = rows.join(held, by).unionByName(rows.join(held, by, "left_anti").join(index.where(~frequent), by))
+    return joined.select(F.col("id").alias(id_col), "keep_id", "group_size",
+                         (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
