@@ -1,35 +1,28 @@
-"""Byte-level BPE by ranks, as Spark higher-order functions.
+"""Byte-level BPE by ranks.
 
 A text is split by a pattern, and in each piece the neighbours whose joined bytes
-have the lowest rank are merged again and again. Pieces recur, so each distinct one is
-encoded once for many texts: the most frequent ones of the corpus go first and are
-held by every task, the others are encoded for each group of texts read together.
-
-The ranks are a constant in the plan: a table of small maps, found by a checksum of
-the bytes, as a map of 50,000 entries would be searched from its start each time. A
-byte stands as the character of the same number, so pieces are strings to Spark.
+have the lowest rank are merged again and again. Texts are encoded where they lie, without
+a shuffle. Pieces recur, so each Python worker keeps the ids of those it has met.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
+from array import array
 from functools import lru_cache, partial
-from zlib import crc32
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.session import run_dir, stage
-
 #: How these vocabularies split texts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Maps that the ranks are spread over, and the rank of what is no token.
-MAPS, NONE = 1 << 16, 1 << 30
-#: Frequent pieces held by every task, and characters of text that are read together.
-FREQUENT, GROUP_CHARS = 150_000, 1 << 20
+#: Pieces in each of the two generations that a worker remembers, and the longest piece kept.
+REMEMBERED_PIECES, LONGEST_REMEMBERED = 200_000, 48
+#: Characters of text that a worker returns together.
+BATCH_CHARS = 1 << 22
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -38,112 +31,105 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def tokens_by_id(ranks: dict[bytes, int]) -> tuple[bytes, ...]:
+    """The bytes of each id, empty where no token has it."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tuple(tokens)
 
 
-def piece_ids(piece: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a piece (a string column), by folding merges over its bytes."""
-    maps: list[dict[str, int]] = [{} for _ in range(MAPS)]
-    for token, rank in ranks.items():
-        token = token.decode("latin-1")
-        maps[crc32(token.encode()) % MAPS][token] = rank
-    constant = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-    return let(constant, lambda table: let(F.decode(F.encode(piece, "utf-8"), "iso-8859-1"),
-                                           lambda text: folded_ids(text, table)))
-
-
-def folded_ids(text: Column, table: Column) -> Column:
-    """The ids of a piece whose bytes are characters, by the maps of ranks."""
-    def rank(token: Column) -> Column:
-        slot = (F.crc32(token.cast("binary")) % MAPS).cast("int")
-        return F.coalesce(F.try_element_at(F.get(table, slot), token), F.lit(NONE))
-
-    def merge(state: Column, _: Column) -> Column:
-        """Joins the first of the neighbours with the lowest rank; ``ranks[i]`` is that of parts i and i + 1."""
-        parts, joined = state["parts"], state["ranks"]
-
-        def at(i: Column) -> Column:
-            return let(F.concat(F.get(parts, i), F.get(parts, i + 1)), lambda new: F.struct(
-                F.concat(F.slice(parts, 1, i), F.array(new), F.slice(parts, i + 3, F.size(parts))).alias("parts"),
-                F.concat(F.slice(joined, 1, F.greatest(i - 1, F.lit(0))),
-                         F.when(i > 0, F.array(rank(F.concat(F.get(parts, i - 1), new))))
-                         .otherwise(F.array().cast("array<int>")),
-                         F.array(rank(F.concat(new, F.get(parts, i + 2)))),
-                         F.slice(joined, i + 3, F.size(parts))).alias("ranks")))
-
-        lowest = F.array_min(F.transform(joined, lambda r, i: r * F.lit(1 << 31) + i))
-        return let(lowest, lambda low: F.when(low >= NONE << 31, state).otherwise(
-            let((low % (1 << 31)).cast("int"), at)))
-
-    start = let(F.split(text, ""), lambda parts: F.struct(parts.alias("parts"), F.zip_with(
-        parts, F.slice(parts, 2, F.size(parts)), lambda a, b: rank(F.concat(a, b))).alias("ranks")))
-    merged = F.aggregate(F.sequence(F.lit(1), F.length(text)), start, merge, lambda state: state["parts"])
-    return F.when(rank(text) < NONE, F.array(rank(text))).otherwise(F.transform(merged, rank))
+def merged_ids(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a piece: of all neighbours, those with the lowest rank merge first, the leftmost of equals.
 
+    A heap holds the possible merges, so the time grows little faster than the piece.
+    """
+    if piece in ranks:
+        return [ranks[piece]]
+    n = len(piece)
+    # Where the part that begins at a place ends, and where the part before it begins.
+    ends, before = [*range(1, n + 1), 0], list(range(-1, n))
+    merges = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := piece[i:i + 2]) in ranks]
+    heapify(merges)
+    while merges:
+        _, start, end = heappop(merges)
+        middle = ends[start]
+        if ends[middle] != end:
+            continue  # one of the two parts has merged with another
+        ends[start], ends[middle], before[end] = end, n, start
+        if end < n and (new := piece[start:ends[end]]) in ranks:
+            heappush(merges, (ranks[new], start, ends[end]))
+        if start and (new := piece[before[start]:end]) in ranks:
+            heappush(merges, (ranks[new], before[start], end))
+    ids, start = [], 0
+    while start < n:
+        ids.append(ranks[piece[start:ends[start]]])
+        start = ends[start]
+    return ids
+
+
+class PieceEncoder(dict):
+    """Maps pieces to their ids as little-endian unsigned 32-bit integers.
+
+    When it is full, its pieces become the older generation and it starts anew;
+    pieces that recur move over from there, so frequent ones are never lost.
+    """
 
-@lru_cache(maxsize=1)
-def splitter():
-    import regex
+    def __init__(self, tokens: tuple[bytes, ...]):
+        import regex
 
-    return regex.compile(PATTERN)
+        self.split = regex.compile(PATTERN).findall
+        self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
+        self.older: dict[str, bytes] = {}
 
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("I", merged_ids(piece.encode(), self.ranks)).tobytes()
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
+        return ids
 
-def group_texts(batches, frequent: dict[str, bytes]):
-    """Texts read together as one row, with the distinct pieces that are not among the frequent ones."""
-    for batch in batches:
-        ids, texts, size = [], [], 0
-        for i, (key, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
-            ids.append(key)
-            texts.append(text)
-            size += len(text)
-            if size >= GROUP_CHARS or i == batch.num_rows - 1:
-                rare = set().union(*map(splitter().findall, texts)).difference(frequent)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.string())),
-                     pa.array([list(rare)], pa.list_(pa.string()))], names=["ids", "texts", "pieces"])
-                ids, texts, size = [], [], 0
+    def encode(self, text: str) -> bytes:
+        if len(self) > REMEMBERED_PIECES:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, self.split(text)))
 
 
-def join_ids(batches, frequent: dict[str, bytes]):
-    """Each text's ids, from those of its pieces."""
-    for batch in batches:
-        for ids, texts, pieces, encoded in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            known = {p: as_bytes(e) for p, e in zip(pieces, encoded, strict=True)}
-            tokens = [b"".join([frequent.get(p) or known[p] for p in splitter().findall(t)]) for t in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(tokens, pa.binary())],
-                                             names=["id", "tokens"])
+@lru_cache(maxsize=1)
+def piece_encoder(tokens: tuple[bytes, ...]) -> PieceEncoder:
+    """One encoder in a Python worker, kept between tasks."""
+    return PieceEncoder(tokens)
 
 
-def as_bytes(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+def encode_batches(batches, tokens: tuple[bytes, ...]):
+    encoder = piece_encoder(tokens)
+    for batch in batches:
+        first, size, found = 0, 0, []
+        for i, text in enumerate(batch.column(1)):
+            text = text.as_py()
+            found.append(encoder.encode(text))
+            size += len(text)
+            if size >= BATCH_CHARS or i == batch.num_rows - 1:
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(found)), pa.array(found, pa.binary())],
+                                                 names=["id", "tokens"])
+                first, size, found = i + 1, 0, []
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
-                 folder: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``tokens``, the ids of each whole text as little-endian unsigned 32-bit integers.
 
     A null or empty text has no ids. There are no special tokens: their names in a
     text are plain text. Rows with repeated ids are kept, an empty table stays empty,
-    and other columns are not read. The frequent pieces (at most 150,000) only save
-    work; every piece is encoded by the same function.
+    and other columns are not read.
     """
-    folder = folder or run_dir(docs.sparkSession, "byte_bpe")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    pieces = texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?U){PATTERN}"), F.lit(0))).alias("piece"))
-    frequent = pieces.groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(FREQUENT).select("piece")
-    stored = stage(stage(frequent, f"{folder}/frequent").repartition(64).select(
-        "piece", piece_ids(F.col("piece"), ranks).alias("ids")), f"{folder}/encoded").toArrow()
-    held = {p: as_bytes(ids) for p, ids in zip(stored["piece"].to_pylist(), stored["ids"].to_pylist(), strict=True)}
+    return texts.mapInArrow(partial(encode_batches, tokens=tokens_by_id(ranks)),
+                            "id long, tokens binary").withColumnRenamed("id", id_col)
 
-    grouped = texts.mapInArrow(partial(group_texts, frequent=held), "ids array<long>, texts array<string>, pieces array<string>")
-    encoded = grouped.withColumn("encoded", F.transform("pieces", lambda p: piece_ids(p, ranks)))
-    return encoded.mapInArrow(partial(join_ids, frequent=held), "id long, tokens binary").withColumnRenamed("id", id_col)
 
-
-def decode_batches(batches, tokens: list[bytes], at: int):
+def decode_batches(batches, tokens: tuple[bytes, ...], at: int):
     import numpy as np
 
     for batch in batches:
@@ -155,9 +141,6 @@ def decode_batches(batches, tokens: list[bytes], at: int):
 
 def with_decoded(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Adds ``decoded``: the bytes of all tokens of a row, joined."""
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(partial(decode_batches, tokens=tokens, at=encoded.columns.index("tokens")),
+    return encoded.mapInArrow(partial(decode_batches, tokens=tokens_by_id(ranks), at=encoded.columns.index("tokens")),
                               f"{schema}, decoded binary")

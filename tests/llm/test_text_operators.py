@@ -106,6 +106,18 @@ def test_rank_merges_match_tiktoken_and_decode_to_the_text(docs):
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
 
 
+def test_long_pieces_match_tiktoken(spark):
+    import tiktoken
+
+    ranks = byte_bpe.read_ranks()
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Made up for the test: texts without a space, each a single piece.
+    texts = ["abcab" * 40_000, "-" * 100_001, "\u00e9a" * 30_000]
+    rows = byte_bpe.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).collect()
+    assert {r.doc_id: bytes(r.tokens) for r in rows} == {
+        i: little_endian(library.encode_ordinary(t)) for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("key", [F.xxhash64, lambda text: F.shiftleft(F.length(text).cast("long"), 62)])
 def test_exact_copies_even_if_keys_collide(docs, key):
     groups = {}
