@@ -1,7 +1,9 @@
 """Keeping the wide table and the seller scorecard current as order batches arrive.
 
-A batch is a set of orders with their lines, payments and reviews; products,
-buyers and sellers are read whole with each batch. Applying batch ``b``:
+A batch is a set of orders with their lines, payments and reviews. Products, buyers
+and sellers are given whole; when several batches wait, each of these tables is joined
+with all of them at once, and a batch then reads the rows that it refers to. Applying
+batch ``b``:
 
 1. builds the wide rows of its orders and writes them to ``rows/batch=b``,
    overwriting that folder, so a half-applied batch that is applied again
@@ -24,12 +26,15 @@ rows from the last applied batch replace the earlier ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaarlens.operators import fact, scorecard
 from bazaarlens.schemas import WIDE_COLUMNS
+from bazaarlens.session import run_dir, stage
 
 BATCH_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
@@ -72,8 +77,17 @@ class OrderStore:
         return self.spark.read.parquet(*(f"{path}/batch={b}" for b in batches))
 
     def _latest(self, path: str) -> DataFrame:
-        """Rows below ``path`` of each order's last applied batch."""
-        return _latest_of(self._all(path, self.applied()))
+        """Rows below ``path`` of each order's last applied batch.
+
+        Only the orders that came again are joined: they are few, and stored so that
+        Spark knows it and leaves the other rows where they lie.
+        """
+        rows = self._all(path, self.applied())
+        versions = rows.groupBy("order_id").agg(F.min("version").alias("_first"), F.max("version").alias("_last"))
+        again = stage(versions.filter("_first < _last").select("order_id", "_last"),
+                      f"{run_dir(self.spark, 'orders_again')}/orders")
+        return rows.filter(F.col("order_id").isNotNull()).join(again, "order_id", "left").filter(
+            F.col("_last").isNull() | (F.col("version") == F.col("_last"))).drop("_last", "version")
 
     def wide(self) -> DataFrame:
         """The stored wide rows, in wide-table column order."""
@@ -97,17 +111,15 @@ def _same_seller(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(keys, left["seller_id"].eqNullSafe(keys["_s"]), how).drop("_s")
 
 
-def _latest_of(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The rows of each order's last applied batch, without the ``version`` column.
+def _latest_of(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """The rows of ``among`` from each order's last applied batch, without the ``version`` column.
 
-    With ``among``, only the orders of ``among`` are resolved, but each one
-    against all of its versions in ``rows``; ``among`` is a subset of ``rows``.
+    Each order is resolved against all of its versions in ``rows``; ``among`` is a
+    subset of ``rows``.
     """
-    versions = rows if among is None else rows.join(
-        among.select("order_id").distinct(), "order_id", "left_semi")
+    versions = rows.join(among.select("order_id").distinct(), "order_id", "left_semi")
     latest = versions.groupBy("order_id").agg(F.max("version").alias("version"))
-    return (rows if among is None else among).join(
-        latest, ["order_id", "version"], "left_semi").drop("version")
+    return among.join(latest, ["order_id", "version"], "left_semi").drop("version")
 
 
 def _update_scorecard(store: OrderStore, batch_id: str, rows: DataFrame,
@@ -146,6 +158,15 @@ def apply_batch(store: OrderStore, batch_id: str, batch: dict[str, DataFrame],
     return True
 
 
+def _by_batch(table: DataFrame, key: str, batches: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """The rows of ``table`` whose ``key`` occurs in each batch, found for all batches in one join."""
+    keys = reduce(DataFrame.unionAll, [df.select(key, F.lit(b).alias("batch")) for b, df in batches.items()])
+    table.join(keys.distinct(), key).select(*table.columns, "batch").write.partitionBy("batch").parquet(folder)
+    schema = T.StructType([*table.schema.fields, T.StructField("batch", T.StringType())])
+    found = table.sparkSession.read.schema(schema).parquet(folder)
+    return {b: found.filter(F.col("batch") == b).drop("batch") for b in batches}
+
+
 def apply_batches(store: OrderStore, batch_ids: Iterable[str],
                   load: Callable[[str], dict[str, DataFrame]], products: DataFrame,
                   customers: DataFrame, sellers: DataFrame, with_scorecard: bool = False,
@@ -155,11 +176,14 @@ def apply_batches(store: OrderStore, batch_ids: Iterable[str],
     ``load(batch_id)`` returns the batch's four tables. ``stop_after`` stops
     the run after that many batches, as an interrupted run would.
     """
-    applied = 0
-    for batch_id in sorted(batch_ids):
-        if stop_after is not None and applied >= stop_after:
-            break
-        if apply_batch(store, batch_id, load(batch_id), products, customers, sellers,
-                       with_scorecard):
-            applied += 1
-    return applied
+    done = set(store.applied())
+    batches = {b: load(b) for b in [b for b in sorted(set(batch_ids)) if b not in done][:stop_after]}
+    if not batches:
+        return 0
+    folder = run_dir(store.spark, "waiting_batches")
+    orders, items = ({b: batch[name] for b, batch in batches.items()} for name in ("shop_orders", "order_items"))
+    goods = _by_batch(products, "product_id", items, f"{folder}/products")
+    buyers = _by_batch(customers, "customer_id", orders, f"{folder}/customers")
+    shops = _by_batch(sellers, "seller_id", items, f"{folder}/sellers")
+    return sum(apply_batch(store, b, batch, goods[b], buyers[b], shops[b], with_scorecard)
+               for b, batch in batches.items())

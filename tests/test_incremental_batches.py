@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import fact, scorecard
-from bazaarlens.plans.incremental import BATCH_TABLES, OrderStore, apply_batch
+from bazaarlens.plans.incremental import BATCH_TABLES, OrderStore, _by_batch, apply_batch
 from bazaarlens.session import run_dir
 from bazaarlens.sources.tables import load_tables
 
@@ -54,3 +54,12 @@ def test_resent_order_moves_to_another_seller(spark, tiny_dir, ids):
                     math.isnan(x) and math.isnan(v)), (seller, col, x, v)
             else:
                 assert x == v, (seller, col, x, v)
+
+
+def test_side_tables_are_joined_once_for_all_batches(spark):
+    buyers = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)], "customer_id string, n int")
+    batches = {b: spark.createDataFrame([(k,) for k in keys], "customer_id string")
+               for b, keys in {"2017-01": ["a", "a", None], "2017-02": ["a", "b"], "2017-03": ["x"]}.items()}
+    found = _by_batch(buyers, "customer_id", batches, run_dir(spark, "side-tables-test"))
+    assert {b: sorted(tuple(r) for r in df.collect()) for b, df in found.items()} == {
+        "2017-01": [("a", 1), ("a", 1)], "2017-02": [("a", 1), ("a", 1), ("b", 2)], "2017-03": []}
