@@ -11,7 +11,7 @@ cheap aggregate of that grain:
 * row-level means and sums re-aggregate the partial sums; "strict" metrics are
   null when the count of non-null inputs falls short of the row count;
 * per-order figures (payment-sequence and instalment maxima, order value) come
-  from grouping the grain by ``(seller, order)``;
+  from grouping the grain by ``(seller, order)``, and add up over a seller's orders;
 * the preferred payment type and category are group modes: count per
   ``(seller, value)`` plus the earliest ordering key, then one ``min`` over a
   struct of (-count, first key, value). No Python, no window over a seller, so
@@ -105,9 +105,9 @@ def _mean(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast("double"), count.cast("double"))
 
 
-def row_metrics(grain: DataFrame, key: str = "seller_id") -> DataFrame:
-    """Per-seller metrics over wide rows, from the grain's partial sums."""
-    return grain.groupBy(key).agg(
+def row_metrics(sums: DataFrame, key: str = "seller_id", *more: Column) -> DataFrame:
+    """Per-seller metrics over wide rows, from partial sums of the grain; ``more`` are aggregates to add."""
+    return sums.groupBy(key).agg(
         F.when(F.sum("freight_n") == F.sum("rows"),
                _mean(F.sum("freight_sum"), F.sum("freight_n"))).alias("avg_freight"),
         _strict_mean_hours("dispatch_s").alias("avg_dispatch_hours"),
@@ -123,7 +123,7 @@ def row_metrics(grain: DataFrame, key: str = "seller_id") -> DataFrame:
         F.when(F.sum("comment_n") == F.sum("rows"),
                F.sum("comment_nonempty")).cast("bigint").alias("nonempty_comment_count"),
         F.sum("product_n").cast("bigint").alias("line_count"),
-        F.count_distinct(F.struct("product_id")).alias("distinct_products"),
+        *more,
     ).withColumn("dispatch_share", F.try_divide(F.col("avg_dispatch_hours"),
                                                 F.col("avg_delivery_hours")))
 
@@ -144,30 +144,69 @@ def seller_order_summary(enriched: DataFrame, key: str = "seller_id") -> DataFra
     return order_summary_from_grain(seller_grain(enriched, key), key)
 
 
-def sales_metrics(summary: DataFrame, key: str = "seller_id") -> DataFrame:
-    """Per-seller figures over the seller's order summaries."""
-    n = F.count(F.lit(1))
-    return summary.groupBy(key).agg(
-        F.count("order_id").alias("order_count"),
-        F.sum("order_value").cast("decimal(22,2)").alias("sales_volume"),
-        _mean(F.sum("order_value"), n).alias("avg_order_value"),
-        _mean(F.sum("installments"), n).alias("avg_installments"),
-        F.max("installments").cast("int").alias("max_installments"),
-        _mean(F.sum("payment_seq"), n).alias("avg_payment_seq"),
-        F.max("payment_seq").cast("int").alias("max_payment_seq"),
-    )
+def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys``: the maxima of columns that end in ``_max``, the sums of all others."""
+    return rows.groupBy(*keys).agg(*[(F.max(c) if c.endswith("_max") else F.sum(c)).alias(c)
+                                     for c in rows.columns if c not in keys])
+
+
+def seller_totals(grain: DataFrame, key: str = "seller_id") -> DataFrame:
+    """Per seller, the grain's sums and maxima and those of its orders.
+
+    Totals of different orders can be added up later (see :func:`merged_totals`).
+    """
+    orders = _added_up(grain.drop("product_id", "payment_type", "product_category_name", "first_seen"), key, "order_id")
+    return _added_up(orders.select(
+        *[c for c in orders.columns if c != "order_id"], F.lit(1).alias("orders"),
+        F.col("order_id").isNotNull().cast("int").alias("order_ids"), F.col("payment_seq_max").alias("payment_seq_sum"),
+        F.col("installments_max").alias("installments_sum")), key)
+
+
+def merged_totals(totals: DataFrame, key: str = "seller_id") -> DataFrame:
+    """One row per seller from several :func:`seller_totals` that have no order in common."""
+    return _added_up(totals, key)
+
+
+def sales_metrics() -> list[Column]:
+    """A seller's figures over its orders, as aggregates of :func:`seller_totals`."""
+    value, n = F.coalesce(F.sum("price_sum"), F.lit(0)), F.sum("orders")
+    return [
+        F.sum("order_ids").alias("order_count"),
+        value.cast("decimal(22,2)").alias("sales_volume"),
+        _mean(value, n).alias("avg_order_value"),
+        _mean(F.sum("installments_sum"), n).alias("avg_installments"),
+        F.max("installments_max").cast("int").alias("max_installments"),
+        _mean(F.sum("payment_seq_sum"), n).alias("avg_payment_seq"),
+        F.max("payment_seq_max").cast("int").alias("max_payment_seq"),
+    ]
+
+
+def value_totals(grain: DataFrame, key: str = "seller_id") -> DataFrame:
+    """Per seller, the wide rows of each payment type and category, and where each is seen first."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                       for c in ("payment_type", "product_category_name")])
+    return merged_values(grain.select(key, F.inline(values), F.col("rows").alias("n"),
+                                      F.struct("order_id", "first_seen").alias("first_seen")), key)
 
 
-def grain_mode(grain: DataFrame, value: str, alias: str, key: str = "seller_id") -> DataFrame:
-    """Most frequent ``value`` per key over wide rows, null eligible.
+def merged_values(counts: DataFrame, key: str = "seller_id") -> DataFrame:
+    """One row per seller and value from several :func:`value_totals` that have no order in common."""
+    return counts.groupBy(key, "column_name", "value").agg(F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"))
+
+
+def preferred_values(counts: DataFrame, key: str = "seller_id") -> DataFrame:
+    """Each seller's most frequent payment type and category over wide rows, null eligible.
 
     Ties go to the value seen first by order, line and payment, then to the
     smaller value.
     """
-    per_value = grain.groupBy(key, value).agg(
-        F.sum("rows").alias("n"), F.min(F.struct("order_id", "first_seen")).alias("first_seen"))
-    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("first_seen"), F.col(value)))
-    return per_value.groupBy(key).agg(best[value].alias(alias))
+    place = F.struct((-F.col("n")).alias("neg_n"), F.col("first_seen"), F.col("value"))
+
+    def best(column: str) -> Column:
+        return F.min(F.when(F.col("column_name") == column, place))["value"]
+
+    return counts.groupBy(key).agg(best("payment_type").alias("top_payment_type"),
+                                   best("product_category_name").alias("top_category"))
 
 
 def group_mode(df: DataFrame, keys: list[str], value: str,
@@ -191,32 +230,26 @@ def join_on_key(frames: list[DataFrame], key: str) -> DataFrame:
     return reduce(step, frames)
 
 
+def scorecard_from_totals(totals: DataFrame, counts: DataFrame, key: str = "seller_id") -> DataFrame:
+    """The scorecard from :func:`seller_totals` and :func:`value_totals`."""
+    parts = [row_metrics(totals, key, *sales_metrics()), preferred_values(counts, key)]
+    return join_on_key(parts, key).select(*[key if c == "seller_id" else c for c in SCORECARD_COLUMNS])
+
+
 def scorecard_from_grain(grain: DataFrame, key: str = "seller_id") -> DataFrame:
-    summary = order_summary_from_grain(grain, key)
-    parts = [
-        row_metrics(grain, key),
-        sales_metrics(summary, key),
-        grain_mode(grain, "payment_type", "top_payment_type", key),
-        grain_mode(grain, "product_category_name", "top_category", key),
-    ]
-    cols = [key if c == "seller_id" else c for c in SCORECARD_COLUMNS]
-    return join_on_key(parts, key).select(*cols)
+    return scorecard_from_totals(seller_totals(grain, key), value_totals(grain, key), key)
 
 
 def basic_scorecard_from_grain(grain: DataFrame, key: str = "seller_id") -> DataFrame:
-    parts = [
-        row_metrics(grain, key),
-        grain_mode(grain, "payment_type", "top_payment_type", key),
-        grain_mode(grain, "product_category_name", "top_category", key),
-    ]
-    cols = [key if c == "seller_id" else c for c in BASIC_SCORECARD_COLUMNS]
-    return join_on_key(parts, key).select(*cols)
+    products = F.count_distinct(F.struct("product_id")).alias("distinct_products")
+    parts = [row_metrics(grain, key, products), preferred_values(value_totals(grain, key), key)]
+    return join_on_key(parts, key).select(*[key if c == "seller_id" else c for c in BASIC_SCORECARD_COLUMNS])
 
 
 def seller_scorecard(enriched: DataFrame, key: str = "seller_id") -> DataFrame:
     """The 21-metric scorecard, one row per seller (the null seller included).
 
-    ``enriched`` is used four times; callers with an expensive input should
+    ``enriched`` is used twice; callers with an expensive input should
     stage the grain (see :func:`seller_grain`) and call
     :func:`scorecard_from_grain`.
     """

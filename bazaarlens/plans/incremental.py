@@ -9,11 +9,12 @@ batch ``b``:
    overwriting that folder, so a half-applied batch that is applied again
    leaves the same files;
 2. optionally reduces those rows to the scorecard grain (additive partial
-   sums per seller and order), writes ``grain/batch=b``, and recomputes the
-   scorecard of the sellers the batch touches only: the sellers of its orders
-   and of any earlier version of those orders. Only their grain is shuffled;
-   the other sellers' rows are copied from the previous scorecard version into
-   ``scorecard/batch=b``;
+   sums per seller and order), writes ``grain/batch=b``, and adds it to the totals
+   kept for each seller, in ``totals/batch=b`` and ``values/batch=b``. Grain of
+   earlier batches is read only for sellers of orders that come again. The scorecard
+   is recomputed for the sellers the batch touches only: the sellers of its orders
+   and of any earlier version of those orders. The other sellers' rows are copied
+   from the previous scorecard version into ``scorecard/batch=b``;
 3. appends ``b`` to the ledger of applied batches, last.
 
 A batch already in the ledger is skipped, so repeating it changes nothing, and
@@ -47,6 +48,8 @@ class OrderStore:
         self.folder = folder.rstrip("/")
         self.rows = f"{self.folder}/rows"
         self.grain = f"{self.folder}/grain"
+        self.totals = f"{self.folder}/totals"
+        self.values = f"{self.folder}/values"
         self.scorecards = f"{self.folder}/scorecard"
         self.ledger = f"{self.folder}/applied"
 
@@ -122,30 +125,47 @@ def _latest_of(rows: DataFrame, among: DataFrame) -> DataFrame:
     return among.join(latest, ["order_id", "version"], "left_semi").drop("version")
 
 
-def _update_scorecard(store: OrderStore, batch_id: str, rows: DataFrame,
-                      done: list[str]) -> None:
-    grain = scorecard.seller_grain(fact.enrich(rows))
-    grain.withColumn("version", F.lit(len(done))).write.mode("overwrite").parquet(f"{store.grain}/batch={batch_id}")
-    every = store._all(store.grain, [*done, batch_id])
-    # A batch changes the sellers of its orders and the sellers of any earlier
-    # version of those orders, which the batch now replaces.
-    batch_orders = (store.spark.read.parquet(f"{store.grain}/batch={batch_id}")
-                         .select("order_id").distinct())
-    touched = every.join(batch_orders, "order_id", "left_semi").select("seller_id").distinct()
-    # Only the touched sellers' grain is shuffled to find each order's last applied batch.
-    current = _latest_of(every, _same_seller(every, touched, "left_semi"))
-    recomputed = scorecard.scorecard_from_grain(current)
+def _update_scorecard(store: OrderStore, batch_id: str, rows: DataFrame, done: list[str],
+                      repeated: DataFrame | None) -> None:
+    read = store.spark.read.parquet
+    grain = scorecard.seller_grain(fact.enrich(rows.filter(F.col("order_id").isNotNull())))
+    grain = stage(grain.withColumn("version", F.lit(len(done))), f"{store.grain}/batch={batch_id}")
+    new, touched = grain.drop("version"), grain.select("seller_id").distinct()
+    kept = [read(f"{folder}/batch={done[-1]}") for folder in (store.totals, store.values)] if done else []
+    if done and (repeated is None or not repeated.isEmpty()):
+        # Earlier versions of the batch's orders no longer count: their sellers' totals start afresh.
+        again = grain.select("order_id").distinct()
+        if repeated is not None:
+            again = again.join(repeated, "order_id", "left_semi")
+        again = stage(store._all(store.grain, done).join(again, "order_id", "left_semi").select("seller_id").distinct(),
+                      f"{run_dir(store.spark, 'orders_again')}/sellers")
+        if not again.isEmpty():
+            every = store._all(store.grain, [*done, batch_id])
+            new = _same_seller(new, again, "left_anti").unionByName(
+                _latest_of(every, _same_seller(every, again, "left_semi")).select(*new.columns))
+            kept = [_same_seller(df, again, "left_anti") for df in kept]
+            touched = touched.unionAll(again)
+    totals, values = ([scorecard.seller_totals(new)], [scorecard.value_totals(new)])
+    if kept:
+        totals, values = [*totals, kept[0]], [*values, kept[1]]
+    totals = stage(scorecard.merged_totals(reduce(DataFrame.unionByName, totals)), f"{store.totals}/batch={batch_id}")
+    values = stage(scorecard.merged_values(reduce(DataFrame.unionByName, values)), f"{store.values}/batch={batch_id}")
     if done:
-        kept = _same_seller(store.spark.read.parquet(f"{store.scorecards}/batch={done[-1]}"),
-                            touched, "left_anti")
-        recomputed = kept.unionByName(recomputed)
+        recomputed = scorecard.scorecard_from_totals(*(_same_seller(df, touched, "left_semi") for df in (totals, values)))
+        recomputed = _same_seller(read(f"{store.scorecards}/batch={done[-1]}"), touched, "left_anti").unionByName(recomputed)
+    else:
+        recomputed = scorecard.scorecard_from_totals(totals, values)
     recomputed.write.mode("overwrite").parquet(f"{store.scorecards}/batch={batch_id}")
 
 
 def apply_batch(store: OrderStore, batch_id: str, batch: dict[str, DataFrame],
                 products: DataFrame, customers: DataFrame, sellers: DataFrame,
-                with_scorecard: bool = False) -> bool:
-    """Apply one batch unless the ledger has it; returns whether it was applied."""
+                with_scorecard: bool = False, repeated: DataFrame | None = None) -> bool:
+    """Apply one batch unless the ledger has it; returns whether it was applied.
+
+    ``repeated`` names in ``order_id`` the orders that come in several batches, if the
+    caller knows them; otherwise the earlier batches are searched for them.
+    """
     done = store.applied()
     if batch_id in done:
         return False
@@ -153,11 +173,20 @@ def apply_batch(store: OrderStore, batch_id: str, batch: dict[str, DataFrame],
     rows.withColumn("version", F.lit(len(done))).write.mode("overwrite").parquet(f"{store.rows}/batch={batch_id}")
     if with_scorecard:
         stored = store.spark.read.parquet(f"{store.rows}/batch={batch_id}").drop("version")
-        _update_scorecard(store, batch_id, stored, done)
+        _update_scorecard(store, batch_id, stored, done, repeated)
     store._record(batch_id, len(done))
     return True
 
 
+def _repeated_orders(store: OrderStore, waiting: dict[str, DataFrame], folder: str) -> DataFrame:
+    """The ids of orders that come in more than one of the applied and the waiting batches."""
+    orders = [df.select("order_id", F.lit(i).alias("batch")) for i, df in enumerate(waiting.values())]
+    if done := store.applied():
+        orders.append(store._all(store.grain, done).select("order_id", F.lit(-1).alias("batch")))
+    found = reduce(DataFrame.unionAll, orders).groupBy("order_id").agg(F.min("batch").alias("a"), F.max("batch").alias("b"))
+    return stage(found.filter("a < b").select("order_id"), folder)
+
+
 def _by_batch(table: DataFrame, key: str, batches: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """The rows of ``table`` whose ``key`` occurs in each batch, found for all batches in one join."""
     keys = reduce(DataFrame.unionAll, [df.select(key, F.lit(b).alias("batch")) for b, df in batches.items()])
@@ -185,5 +214,6 @@ def apply_batches(store: OrderStore, batch_ids: Iterable[str],
     goods = _by_batch(products, "product_id", items, f"{folder}/products")
     buyers = _by_batch(customers, "customer_id", orders, f"{folder}/customers")
     shops = _by_batch(sellers, "seller_id", items, f"{folder}/sellers")
-    return sum(apply_batch(store, b, batch, goods[b], buyers[b], shops[b], with_scorecard)
+    repeated = _repeated_orders(store, orders, f"{folder}/repeated_orders") if with_scorecard else None
+    return sum(apply_batch(store, b, batch, goods[b], buyers[b], shops[b], with_scorecard, repeated)
                for b, batch in batches.items())
