@@ -48,8 +48,8 @@ def stopword_list(language: str = "portuguese") -> list[str]:
 
 def remove_stopwords(tokens: str | Column, words: Iterable[str]) -> Column:
     """Drop tokens equal to a stop word; order and repeats of the rest stay."""
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(col(tokens), lambda t: ~F.array_contains(stop, t))
+    stop = sorted(set(words))
+    return F.filter(col(tokens), lambda t: ~t.isin(stop))
 
 
 def stem(token: str | Column, suffixes: Sequence[str] = DEFAULT_SUFFIXES,

@@ -1,8 +1,9 @@
-"""Topic models of the review corpus with MLlib's latent Dirichlet allocation.
+"""Topic models of the review corpus: latent Dirichlet allocation by variational EM.
 
 Document vectors are built from the pruned document-term counts with the
-vocabulary in term order; the fitted model's topic-term matrix (topics x
-vocabulary) is the only thing that passes through the Spark driver. Topics
+vocabulary in term order. Each pass over them is one Spark job in which every task
+adds up what its documents say about the topics; only those sums (topics x
+vocabulary) pass through the Spark driver. Topics
 are numbered from 1. Statistics that only read the fitted weights (prevalence,
 relevance, saliency, distances) are DataFrame aggregates over long tables of
 ``(topic, term, weight)`` and ``(doc_id, topic, weight)``.
@@ -12,77 +13,89 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.storagelevel import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarlens.operators.topic_inference import (Sums, TopicWeights, as_sums, log_likelihood_bound, refined,
+                                                  task_mixtures, task_statistics)
+
 SWEEP_KS = (3, 5, 7, 10, 15, 20)
 
 
 @dataclass
 class TopicFit:
-    model: LDAModel
+    model: TopicWeights
     vocabulary: list[str]
     vectors: DataFrame
     k: int
 
 
 def document_vectors(dtm: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``(doc_id, features)`` count vectors over the sorted vocabulary of ``dtm``."""
+    """``(doc_id, terms, counts)``: each document's places in the sorted vocabulary of ``dtm``, and their counts."""
     vocabulary = [r.term for r in dtm.select("term").distinct().orderBy("term").collect()]
-    docs = dtm.groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.array_repeat("term", F.col("n").cast("int"))))
-        .alias("terms"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms",
-                                                      outputCol="features")
-    return vectorizer.transform(docs).select("doc_id", "features"), vocabulary
+    places = dtm.sparkSession.createDataFrame(list(enumerate(vocabulary)), "place int, term string")
+    docs = dtm.join(F.broadcast(places), "term").groupBy("doc_id").agg(
+        F.collect_list(F.struct("place", F.col("n").cast("bigint").alias("n"))).alias("found"))
+    return docs.select("doc_id", F.col("found.place").alias("terms"), F.col("found.n").alias("counts")), vocabulary
 
 
-def fit_topics(vectors: DataFrame, vocabulary: list[str], k: int, seed: int = 123,
-               alpha: float = 0.1, max_iter: int = 20, subsampling: float = 1.0) -> TopicFit:
-    """Fit LDA with the online variational optimizer, ``alpha`` as starting concentration.
+def _sums(vectors: DataFrame, models: Sequence[TopicWeights]) -> list[Sums]:
+    """What all documents add to each model, from one pass over them."""
+    found = (vectors.select("terms", "counts")
+                    .mapInArrow(partial(task_statistics, models=models), "model long, cell long, value double")
+                    .groupBy("model", "cell").agg(F.sum("value").alias("value")).toArrow())
+    model, cell, value = (c.to_numpy() for c in found.columns)
+    rows = [np.zeros(m.weights.size + len(m.concentration) + 3) for m in models]
+    for i, row in enumerate(rows):
+        row[cell[model == i]] = value[model == i]
+    return [as_sums(row, m) for row, m in zip(rows, models, strict=True)]
+
 
-    Each iteration draws documents with replacement. At these defaults the share that is
-    never drawn is about two in a billion.
+def fit_each(vectors: DataFrame, vocabulary: list[str], ks: Sequence[int], seed: int = 123,
+             alpha: float = 0.1, max_iter: int = 20) -> list[TopicFit]:
+    """One model for each topic count, all learning from the same ``max_iter`` passes over every document.
+
+    ``alpha`` is the starting concentration of the documents' topics.
     """
-    lda = LDA(k=k, seed=seed, optimizer="online", docConcentration=[alpha],
-              maxIter=max_iter, subsamplingRate=subsampling, featuresCol="features")
-    return TopicFit(lda.fit(vectors), vocabulary, vectors, k)
+    if not vocabulary:
+        raise ValueError("no terms to find topics in")
+    models = [TopicWeights(np.full(k, alpha), np.random.default_rng([seed, k]).gamma(100, 0.01, (k, len(vocabulary))))
+              for k in ks]
+    for _ in range(max_iter):
+        models = [refined(m, sums) for m, sums in zip(models, _sums(vectors, models), strict=True)]
+    return [TopicFit(m, vocabulary, vectors, int(k)) for k, m in zip(ks, models, strict=True)]
+
+
+def fit_topics(vectors: DataFrame, vocabulary: list[str], k: int, seed: int = 123,
+               alpha: float = 0.1, max_iter: int = 20) -> TopicFit:
+    return fit_each(vectors, vocabulary, [k], seed, alpha, max_iter)[0]
+
+
+def perplexities(fits: Sequence[TopicFit]) -> list[float]:
+    """exp(-log-likelihood bound / tokens) of each fit on the training documents, which the fits share."""
+    models = [fit.model for fit in fits]
+    return [math.exp(-log_likelihood_bound(m, sums) / sums.tokens)
+            for m, sums in zip(models, _sums(fits[0].vectors, models), strict=True)]
 
 
 def perplexity(fit: TopicFit) -> float:
-    """exp(-log-likelihood bound / tokens) on the training documents."""
-    return math.exp(fit.model.logPerplexity(fit.vectors))
+    return perplexities([fit])[0]
 
 
 def topic_sweep(vectors: DataFrame, vocabulary: list[str], ks: Sequence[int] = SWEEP_KS,
-                seed: int = 123, alpha: float = 0.1, parallelism: int | None = None) -> DataFrame:
-    """One row per k: documents, vocabulary size and perplexity. No k is chosen.
-
-    The fits are independent, so up to ``parallelism`` of them (default: all)
-    run as concurrent Spark jobs over one persisted copy of the vectors. An
-    online LDA iteration is a small job over a mini-batch; running the fits
-    side by side keeps the executors busy instead of waiting on one fit's
-    iterations in turn. Each fit has its own seed, so the result does not
-    depend on the order in which the jobs run.
-    """
+                seed: int = 123, alpha: float = 0.1) -> DataFrame:
+    """One row per k: documents, vocabulary size and perplexity. No k is chosen."""
     spark = vectors.sparkSession
     cached = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_docs = cached.count()
-
-        def one(k: int) -> tuple[int, int, int, float]:
-            return int(k), n_docs, len(vocabulary), perplexity(
-                fit_topics(cached, vocabulary, k, seed, alpha))
-
-        with ThreadPoolExecutor(max_workers=parallelism or max(1, len(ks))) as pool:
-            rows = list(pool.map(one, ks))
+        fits = fit_each(cached, vocabulary, ks, seed, alpha)
+        rows = [(fit.k, n_docs, len(vocabulary), p) for fit, p in zip(fits, perplexities(fits), strict=True)]
     finally:
         cached.unpersist()
     return spark.createDataFrame(rows, "k int, n_docs bigint, vocab_size bigint, "
@@ -91,16 +104,10 @@ def topic_sweep(vectors: DataFrame, vocabulary: list[str], ks: Sequence[int] = S
 
 def topic_term_weights(fit: TopicFit) -> DataFrame:
     """``(topic, term, weight)`` for every topic and term; weights sum to 1 per topic."""
-    spark = fit.vectors.sparkSession
-    topics = fit.model.describeTopics(len(fit.vocabulary))
-    vocab = spark.createDataFrame(list(enumerate(fit.vocabulary)), "idx int, term string")
-    long = topics.select(
-        (F.col("topic") + 1).cast("int").alias("topic"),
-        F.inline(F.arrays_zip(F.col("termIndices").alias("idx"),
-                              F.col("termWeights").alias("w"))))
-    joined = long.join(F.broadcast(vocab), "idx")
-    total = F.sum("w").over(Window.partitionBy("topic"))
-    return joined.select("topic", "term", (F.col("w") / total).alias("weight"))
+    shares = fit.model.weights / fit.model.weights.sum(axis=1, keepdims=True)
+    return fit.vectors.sparkSession.createDataFrame(
+        [(topic, term, float(share)) for topic, row in enumerate(shares, 1)
+         for term, share in zip(fit.vocabulary, row, strict=True)], "topic int, term string, weight double")
 
 
 def top_terms(phi: DataFrame, n: int = 10) -> DataFrame:
@@ -111,9 +118,11 @@ def top_terms(phi: DataFrame, n: int = 10) -> DataFrame:
 
 def document_topics(fit: TopicFit) -> DataFrame:
     """``(doc_id, topic, weight)``: each document's inferred topic mixture."""
-    mixed = fit.model.transform(fit.vectors).select(
-        "doc_id", F.posexplode(vector_to_array("topicDistribution")).alias("pos", "weight"))
-    return mixed.select("doc_id", (F.col("pos") + 1).cast("int").alias("topic"), "weight")
+    id_type = fit.vectors.schema["doc_id"].dataType.simpleString()
+    mixed = fit.vectors.select("doc_id", "terms", "counts").mapInArrow(
+        partial(task_mixtures, model=fit.model), f"doc_id {id_type}, shares array<double>")
+    return mixed.select("doc_id", F.posexplode("shares").alias("pos", "weight")).select(
+        "doc_id", (F.col("pos") + 1).cast("int").alias("topic"), "weight")
 
 
 def dominant_topic(theta: DataFrame) -> DataFrame:

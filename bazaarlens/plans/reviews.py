@@ -2,7 +2,7 @@
 
 The pruned document-term table is stored once per job below the shared
 checkpoint folder, and so are the document vectors that LDA iterates over:
-each optimizer pass then reads Parquet instead of replaying the text
+each pass then reads Parquet instead of replaying the text
 cleaning, and a lost executor recomputes only its share of the stored files.
 """
 

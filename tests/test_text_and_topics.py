@@ -7,11 +7,13 @@ import os
 import re
 import unicodedata
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.text import DEFAULT_SUFFIXES, stopword_list
 from bazaarlens.operators import corpus, topics
+from bazaarlens.operators.topic_inference import TopicWeights, log_means, mixtures
 from bazaarlens.plans.marketplace import wide_table
 from conftest import data_root
 
@@ -113,6 +115,29 @@ def test_topic_invariants(tiny_corpus):
     assert math.isfinite(perplexity) and perplexity > 1
 
 
+def test_every_pass_counts_every_document_once(spark):
+    # Made-up documents: half speak of delivery, half of quality.
+    rows = [(f"d{i}", t, 1 + i % 3) for i in range(400) for t in (("late", "parcel") if i % 2 else ("fine", "sturdy"))]
+    vectors, vocabulary = topics.document_vectors(spark.createDataFrame(rows, "doc_id string, term string, n bigint"))
+    first, second = topics.fit_each(vectors.cache(), vocabulary, [2, 3], seed=1)
+    for fit in (first, second):
+        # Besides a prior of 1 / k for each term and topic, a model holds each token once.
+        assert fit.model.weights.sum() == pytest.approx(sum(r[2] for r in rows) + len(vocabulary))
+    assert vocabulary == ["fine", "late", "parcel", "sturdy"]
+    late = (first.model.weights / first.model.weights.sum(axis=1, keepdims=True))[:, 1:3].sum(axis=1)
+    assert sorted(late) == pytest.approx([0, 1], abs=0.01)
+    assert topics.perplexities([first, second])[0] == pytest.approx(topics.perplexity(first))
+
+
+def test_topics_of_a_document_satisfy_their_equation():
+    model = TopicWeights(np.array([0.1, 0.2, 0.3]), np.random.default_rng(5).gamma(1, 5, (3, 7)))
+    counts = np.random.default_rng(6).poisson(1.5, (50, 7)).astype(float)
+    found = mixtures(counts, model, tolerance=1e-5)
+    share = np.exp(log_means(found))[:, :, None] * np.exp(log_means(model.weights))
+    share /= share.sum(axis=1, keepdims=True)
+    assert found == pytest.approx(model.concentration + (share * counts[:, None, :]).sum(axis=2), abs=1e-3)
+
+
 def test_unicode_normalisation_is_not_applied(spark):
     # Made-up text: a decomposed accent stays as typed.
     text = unicodedata.normalize("NFD", "ótimo")
